@@ -55,7 +55,11 @@ def ordered_running_total(df: DataFrame, order: list[Column], value: Column, by:
         F.sum("_slice_sum").over(everything).alias(total_name))
     within = Window.partitionBy(*by, "_slice").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (sliced.join(offsets, [*by, "_slice"], "inner")
+    # NULL is a group of its own, so the group columns are matched null-safely.
+    on = [sliced["_slice"] == offsets["_slice"]] + [sliced[b].eqNullSafe(offsets[b]) for b in by]
+    joined = sliced.join(offsets, on, "inner").select(sliced["*"], *[offsets[c] for c in offsets.columns
+                                                                     if c not in (*by, "_slice")])
+    return (joined
             .withColumn(cum_name, F.col("_sum_before") + F.sum("_value").over(running))
             .withColumn(rank_name, (F.col("_rows_before") + F.row_number().over(within)).cast("int"))
             .drop("_value", "_slice", "_sum_before", "_rows_before", "_slice_sum", "_slice_rows"))
