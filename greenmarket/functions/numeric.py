@@ -59,9 +59,26 @@ def ratio(num: Column | str, den: Column | str, places: int) -> Column:
     return F.when(d != 0, F.round(value, places).cast("double"))
 
 
-def exact_sum(c: Column | str, dtype: DecimalType = MEASURE) -> Column:
-    """Exact sum of a double column."""
-    return F.sum(exact(c, dtype))
+def scaled(c: Column | str, places: int = 6) -> Column:
+    """A double measure as a whole number of 10^-places units (a long).
+
+    Exact for values with at most ``places`` decimals below about 9e9, which
+    covers kilograms and RMB; more decimals are rounded to the nearest unit.
+    """
+    return F.rint(col_of(c) * F.lit(float(10**places))).cast("long")
+
+
+def exact_sum(c: Column | str, places: int = 6) -> Column:
+    """Exact sum of a double measure, as a decimal with ``places`` decimals.
+
+    The aggregation buffer holds a long count of 10^-places units, which
+    Spark adds as a primitive; a decimal buffer wider than 18 digits would
+    be re-encoded as a big decimal on every row.  ANSI mode turns an
+    overflow into an error rather than a wrong sum.  Only the final value is
+    turned into a decimal.
+    """
+    total = F.sum(scaled(c, places)).cast(DecimalType(38, 0))
+    return (total / F.lit(10**places).cast(DecimalType(38, 0))).cast(DecimalType(38, places))
 
 
 def share_pct(part: Column | str, whole: Column | str, places: int) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from greenmarket.functions.calendar import date_key, month_start
 from greenmarket.functions.flags import has_discount, txn_sign, txn_type
 from greenmarket.functions.numeric import FACTOR, MEASURE, exact, rounded
+from greenmarket.sources.raw import DATE_PATTERN
 
 FACT_COLUMNS = (
     "sale_date", "sale_time", "sale_hour", "item_code", "quantity_sold_kg", "unit_price_rmb_kg",
@@ -38,15 +39,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parsed date, hour and transaction flags of validated lines.
 
     Dates and times were checked at load, so the hour is the first two
-    digits of the time.  The date is parsed with ``try_to_date``: the result
-    is the same for checked text, and filters that Catalyst infers across
-    the cost join onto the raw quote dates cannot fail on their other
-    formats.
+    digits of the time.  The date is parsed with ``try_cast``, Spark's fast
+    date parser: checked text always parses, and filters that Catalyst
+    infers across the cost join onto the raw quote dates cannot fail on
+    their other formats.
     """
     tt = txn_type("sale_or_return")
     return lines.select(
-        F.col("sale_date").alias("sale_date_text"),
-        F.try_to_date("sale_date", "yyyy-MM-dd").alias("sale_date"),
+        F.col("sale_date").try_cast("date").alias("sale_date"),
         "sale_time",
         F.substring("sale_time", 1, 2).cast("int").alias("sale_hour"),
         "item_code", "quantity_sold_kg", "unit_price_rmb_kg",
@@ -56,13 +56,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def dated_costs(costs: DataFrame) -> DataFrame:
+    """Cost quotes whose date text reads yyyy-MM-dd, keyed by the parsed date.
+
+    A sale's date text was checked to read yyyy-MM-dd, so "the quote's text
+    equals the sale's text" is the same as "the quote's text has that form
+    and names the same day".  Joining on (item, date) compares two numbers
+    instead of a string per line; quotes in any other form match nothing,
+    exactly as with the text comparison.
+    """
+    d = F.col("price_date")
+    return (costs.where(d.rlike(DATE_PATTERN))
+            .select(F.col("item_code").alias("cost_item"), d.try_cast("date").alias("cost_date"),
+                    "wholesale_price_rmb_kg"))
+
+
 def fact_sales(sales: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
     """Build the fact from loaded sales, loaded costs and the product dimension."""
     lines = parse_lines(valid_lines(sales))
-    cost = costs.select(F.col("item_code").alias("cost_item"), "price_date", "wholesale_price_rmb_kg")
+    cost = dated_costs(costs)
     keep = products.select(F.col("item_code").alias("dim_item"), "retention_factor")
     joined = (lines
-              .join(cost, (lines.item_code == cost.cost_item) & (lines.sale_date_text == cost.price_date), "left")
+              .join(cost, (lines.item_code == cost.cost_item) & (lines.sale_date == cost.cost_date), "left")
               .join(keep, F.col("item_code") == keep.dim_item, "left"))
     qty = exact("quantity_sold_kg")
     price = exact("unit_price_rmb_kg")

@@ -13,25 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import month_start
-from greenmarket.functions.numeric import AMOUNT, MEASURE, exact, ratio, rounded, share_pct
+from greenmarket.functions.numeric import exact, exact_sum, ratio, rounded, share_pct
 from greenmarket.operators.facts import sales_only
 from greenmarket.operators.reports import through_products
 from greenmarket.sources.raw import valid_date_text
 
-# Exact type of a margin percentage already rounded to two places.
-_MARGIN = AMOUNT
-
-
 def _cost_partials() -> list[Column]:
-    qty, price, cost = exact("quantity_sold_kg"), exact("unit_price_rmb_kg"), exact("wholesale_price_rmb_kg")
+    qty, cost = exact("quantity_sold_kg"), exact("wholesale_price_rmb_kg")
     parts = {
         "n": F.count(F.lit(1)),
-        "s_gross": F.sum(exact("gross_revenue_rmb", AMOUNT)),
-        "s_net": F.sum(exact("net_revenue_rmb", AMOUNT)),
+        "s_gross": exact_sum("gross_revenue_rmb", 4),
+        "s_net": exact_sum("net_revenue_rmb", 4),
         "s_cost_value": F.sum(qty * cost),
-        "s_price": F.sum(price),
-        "s_cost": F.sum(cost),
-        "s_margin": F.sum(exact("margin_pct", _MARGIN)),
+        "s_price": exact_sum("unit_price_rmb_kg"),
+        "s_cost": exact_sum("wholesale_price_rmb_kg"),
+        "s_margin": exact_sum("margin_pct", 2),
         "n_margin": F.count("margin_pct"),
     }
     return [c.alias(k) for k, c in parts.items()]
@@ -113,7 +109,7 @@ def below_cost_sales_by_item(fact: DataFrame) -> DataFrame:
     qty, price, cost = exact("quantity_sold_kg"), exact("unit_price_rmb_kg"), exact("wholesale_price_rmb_kg")
     g = rows.groupBy("item_code").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(qty).alias("s_qty"),
+        exact_sum("quantity_sold_kg").alias("s_qty"),
         F.sum(qty * (cost - price)).alias("s_short"))
     return g.select("item_code", "lines", rounded("s_qty", 2).alias("volume_kg"),
                     rounded("s_short", 2).alias("shortfall_rmb"))
@@ -126,10 +122,10 @@ def wholesale_cost_trend(costs: DataFrame, products: DataFrame) -> DataFrame:
     Quotes are reduced per (month, item) before the dimension is attached.
     """
     q = (costs.where(valid_date_text(F.col("price_date")) & F.col("wholesale_price_rmb_kg").isNotNull())
-         .withColumn("month_start", month_start(F.try_to_date("price_date", "yyyy-MM-dd"))))
+         .withColumn("month_start", month_start(F.col("price_date").try_cast("date"))))
     per_item = q.groupBy("month_start", "item_code").agg(
         F.count(F.lit(1)).alias("quotes"),
-        F.sum(exact("wholesale_price_rmb_kg", MEASURE)).alias("s_cost"))
+        exact_sum("wholesale_price_rmb_kg").alias("s_cost"))
     joined = through_products(per_item, products, "category_name")
     g = joined.groupBy("month_start", "category_name").agg(
         F.sum("quotes").alias("quotes"),

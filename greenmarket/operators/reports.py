@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import WEEKDAY_NAMES, day_type, month_start, weekday_num
-from greenmarket.functions.numeric import AMOUNT, exact, ratio, rounded, share_pct
+from greenmarket.functions.numeric import exact_sum, ratio, rounded, share_pct
 from greenmarket.operators.facts import sales_only
 
 # --- partial sums ------------------------------------------------------------
@@ -28,9 +28,9 @@ def _partials(**extra: Column) -> list[Column]:
     """Exact partial sums of a sales line that most reports need."""
     base = {
         "n": F.count(F.lit(1)),
-        "s_gross": F.sum(exact("gross_revenue_rmb", AMOUNT)),
-        "s_qty": F.sum(exact("quantity_sold_kg")),
-        "s_price": F.sum(exact("unit_price_rmb_kg")),
+        "s_gross": exact_sum("gross_revenue_rmb", 4),
+        "s_qty": exact_sum("quantity_sold_kg"),
+        "s_price": exact_sum("unit_price_rmb_kg"),
     }
     base.update(extra)
     return [c.alias(n) for n, c in base.items()]

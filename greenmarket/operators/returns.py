@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import month_start
-from greenmarket.functions.numeric import AMOUNT, exact, ratio, rounded, share_pct
+from greenmarket.functions.numeric import exact_sum, ratio, rounded, share_pct
 from greenmarket.operators.facts import sales_only
 from greenmarket.operators.reports import through_products
 
@@ -21,8 +21,8 @@ def net_returns_summary(fact: DataFrame) -> DataFrame:
     g = (fact.groupBy(month_start("sale_date").alias("month"))
          .agg(F.count(F.lit(1)).alias("lines"),
               F.count_if(F.col("txn_type") == "return").alias("return_lines"),
-              F.sum(sign * exact("quantity_sold_kg")).alias("s_qty"),
-              F.sum(sign * exact("gross_revenue_rmb", AMOUNT)).alias("s_gross")))
+              exact_sum(sign * F.col("quantity_sold_kg")).alias("s_qty"),
+              exact_sum(sign * F.col("gross_revenue_rmb"), 4).alias("s_gross")))
     return g.select("month", "lines", "return_lines",
                     share_pct("return_lines", "lines", 2).alias("return_rate_pct"),
                     rounded("s_qty", 2).alias("net_volume_kg"),
@@ -36,7 +36,7 @@ def returns_by_item(fact: DataFrame) -> DataFrame:
          .groupBy("item_code")
          .agg(F.count_if(F.col("txn_type") == "sale").alias("sale_lines"),
               F.count_if(is_ret).alias("return_lines"),
-              F.sum(F.when(is_ret, exact("quantity_sold_kg"))).alias("s_ret")))
+              exact_sum(F.when(is_ret, F.col("quantity_sold_kg"))).alias("s_ret")))
     return g.select("item_code", "sale_lines", "return_lines",
                     share_pct("return_lines", F.col("sale_lines") + F.col("return_lines"), 2)
                     .alias("return_rate_pct"),
@@ -46,13 +46,13 @@ def returns_by_item(fact: DataFrame) -> DataFrame:
 def discount_rate_by_month_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly share of discounted lines per category, with average prices of both kinds."""
     disc = F.col("has_discount")
-    price = exact("unit_price_rmb_kg")
+    price = F.col("unit_price_rmb_kg")
     rows = sales_only(fact).withColumn("month", month_start("sale_date"))
     items = rows.groupBy("month", "item_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(disc).alias("n_disc"),
-        F.sum(F.when(disc, price)).alias("s_disc"),
-        F.sum(F.when(~disc, price)).alias("s_full"))
+        exact_sum(F.when(disc, price)).alias("s_disc"),
+        exact_sum(F.when(~disc, price)).alias("s_full"))
     g = (through_products(items, products, "category_name")
          .groupBy("month", "category_name")
          .agg(*[F.sum(c).alias(c) for c in ("n", "n_disc", "s_disc", "s_full")]))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from greenmarket.functions.calendar import WEEKDAY_NAMES, weekday_num
-from greenmarket.functions.numeric import AMOUNT, exact, rounded
+from greenmarket.functions.numeric import exact_sum, rounded
 from greenmarket.operators.facts import fact_sales, sales_only
 from greenmarket.sources.raw import load_sales, sales_quarantine, sales_reject_reason
 from greenmarket.sources.schemas import RAW_SALES
@@ -88,8 +88,8 @@ def start_daily_revenue(spark: SparkSession, landing: str, costs: DataFrame, pro
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Running daily sales revenue, volume and lines (late lines included)."""
     sales = _stream_sales(spark, landing, costs, products, files_per_batch)
-    totals = sales.groupBy("sale_date").agg(F.sum(exact("gross_revenue_rmb", AMOUNT)).alias("s_gross"),
-                                            F.sum(exact("quantity_sold_kg")).alias("s_qty"),
+    totals = sales.groupBy("sale_date").agg(exact_sum("gross_revenue_rmb", 4).alias("s_gross"),
+                                            exact_sum("quantity_sold_kg").alias("s_qty"),
                                             F.count(F.lit(1)).alias("lines"))
     result = totals.select("sale_date", rounded("s_gross", 2).alias("revenue"),
                            rounded("s_qty", 2).alias("volume_kg"), "lines")
@@ -136,8 +136,8 @@ def start_watermarked_daily_revenue(spark: SparkSession, landing: str, costs: Da
     days = (sales.withColumn("event_time", event_time)
             .withWatermark("event_time", delay)
             .groupBy(F.window("event_time", "1 day").alias("day"))
-            .agg(F.sum(exact("gross_revenue_rmb", AMOUNT)).alias("s_gross"),
-                 F.sum(exact("quantity_sold_kg")).alias("s_qty"),
+            .agg(exact_sum("gross_revenue_rmb", 4).alias("s_gross"),
+                 exact_sum("quantity_sold_kg").alias("s_qty"),
                  F.count(F.lit(1)).alias("lines")))
     result = days.select(F.to_date(F.col("day.start")).alias("sale_date"), rounded("s_gross", 2).alias("revenue"),
                          rounded("s_qty", 2).alias("volume_kg"), "lines")
