@@ -15,6 +15,7 @@ renumbered by their centroids in unscaled units before they are named:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -101,19 +102,24 @@ def _rename_by_centroid(means: list[dict]) -> dict[int, int]:
 
 
 def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10,
-                     max_iter: int = 300) -> Clustering:
+                     max_iter: int = 300, rows_per_partition: int = 50_000, parallel_fits: int = 4) -> Clustering:
     """k-means on the z-scores, best of ``starts`` seeded fits, clusters renumbered and named.
 
-    The input rows are hash-partitioned by product key and sorted inside each
-    partition before they are cached, so the seeded fits see the same rows
-    in the same places on every run and give the same answer.  Iterations
-    run until the centres stop moving (``tol = 0``), so every product ends
-    nearest to its own cluster's mean.
+    The input rows are hash-partitioned by product key (one partition per
+    ``rows_per_partition`` products) and sorted inside each partition before
+    they are cached, so the seeded fits see the same rows in the same places
+    on every run and give the same answer.  Iterations run until the centres
+    stop moving (``tol = 0``), so every product ends nearest to its own
+    cluster's mean.  The starts are independent, so they are submitted from
+    a few driver threads at once, as MLlib's own model selection does; each
+    fit is a sequence of small Spark jobs, and running them side by side
+    keeps the executors busy.
     """
     z = standardized_features(features)
     zcols = [f"z_{c}" for c in FEATURES]
     spark = features.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = z.count()
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_partition + 1))
     vectors = (VectorAssembler(inputCols=zcols, outputCol="features")
                .transform(z.repartition(parts, *KEYS).sortWithinPartitions(*KEYS))
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -127,15 +133,15 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
         out = vectors.select(*KEYS, *FEATURES, F.lit(3).alias("cluster"),
                              F.lit(CLUSTER_LABELS[3]).alias("cluster_label"))
         return Clustering(out, seed, 0.0)
-    runs, best, best_seed, best_cost = [], None, None, None
-    for i in range(starts):
-        s = seed + i
+    def fit(s: int):
         model = KMeans(k=k_eff, seed=s, maxIter=max_iter, tol=0.0, featuresCol="features",
                        predictionCol="kmeans_cluster").fit(vectors)
-        cost = float(model.summary.trainingCost)
-        runs.append((s, cost))
-        if best_cost is None or cost < best_cost:
-            best, best_seed, best_cost = model, s, cost
+        return s, float(model.summary.trainingCost), model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(starts, parallel_fits))) as pool:
+        fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
+    runs = [(s, cost) for s, cost, _ in fitted]
+    best_seed, best_cost, best = min(fitted, key=lambda f: (f[1], f[0]))
     assigned = best.transform(vectors)
     # At most k rows come back: one mean vector per cluster.
     means = [r.asDict() for r in assigned.groupBy(F.col("kmeans_cluster").alias("cluster"))
