@@ -26,6 +26,16 @@ def products_per_category(products: DataFrame) -> DataFrame:
     return products.groupBy("category_name").agg(F.count(F.lit(1)).alias("products"))
 
 
+def calendar_day_count(calendar: DataFrame) -> DataFrame:
+    """Days in the calendar dimension (the bounds decide: 1,095 for three fiscal years)."""
+    return calendar.agg(F.count(F.lit(1)).alias("total_days"))
+
+
+def days_per_fiscal_year(calendar: DataFrame) -> DataFrame:
+    """Calendar days per fiscal year."""
+    return calendar.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("days"))
+
+
 def fact_extent(fact: DataFrame) -> DataFrame:
     """Row count and first and last sale date over all fact rows."""
     return fact.agg(F.count(F.lit(1)).alias("total_rows"), F.min("sale_date").alias("first_sale_date"),

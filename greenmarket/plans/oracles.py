@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from greenmarket.operators import (
     demand_sql,
+    insights_sql,
     margins_sql,
     pareto_sql,
     quality_sql,
@@ -23,7 +24,7 @@ from greenmarket.sources import raw_sql
 from greenmarket.streaming import jobs_sql as streaming_sql
 
 _MODULES = (raw_sql, reports_sql, margins_sql, returns_sql, pareto_sql, demand_sql, quality_sql, segmentation_sql,
-            jobs_sql, streaming_sql)
+            insights_sql, jobs_sql, streaming_sql)
 
 
 def query_statements() -> dict[str, str]:

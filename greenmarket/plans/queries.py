@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import approx, demand, margins, pareto, quality, reports, returns, segmentation
+from greenmarket.operators import approx, demand, insights, margins, pareto, quality, reports, returns, segmentation
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
 from greenmarket.sources import raw
@@ -289,6 +289,22 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_forecast(i.fact, i.dim_product)
 
 
+# --- further analyses -------------------------------------------------------------
+
+
+def shrinkage_cost_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.shrinkage_cost_by_item(RetailInputs(spark, folder).fact)
+
+
+def discount_uplift_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return insights.discount_uplift_by_category(i.fact, i.dim_product)
+
+
+def item_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.item_price_elasticity(RetailInputs(spark, folder).fact)
+
+
 # --- approximate summaries -------------------------------------------------------
 
 

@@ -29,3 +29,12 @@ def test_calendar_columns_in_order(spark):
     assert dim_date(spark, "2021-01-01", "2021-01-02").columns == [
         "date_day", "date_key", "year", "quarter_num", "quarter_label", "month_num", "month_label", "week_of_year",
         "day_of_month", "day_of_week", "day_name", "is_weekend", "fiscal_year", "fiscal_quarter", "season"]
+
+
+def test_calendar_validation_queries(spark):
+    from greenmarket.operators.ordering import sort_by_keys
+    from greenmarket.operators.quality import calendar_day_count, days_per_fiscal_year
+    cal = dim_date(spark)
+    assert calendar_day_count(cal).first().total_days == 1095
+    assert [tuple(r) for r in sort_by_keys(days_per_fiscal_year(cal), "fiscal_year").collect()] == [
+        ("2020-2021", 365), ("2021-2022", 365), ("2022-2023", 365)]
