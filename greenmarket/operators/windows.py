@@ -55,6 +55,9 @@ def ordered_running_total(df: DataFrame, order: list[Column], value: Column, by:
         F.sum("_slice_sum").over(everything).alias(total_name))
     within = Window.partitionBy(*by, "_slice").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not by:
+        # One row per slice: a table of at most ``n`` rows, safe to broadcast.
+        offsets = F.broadcast(offsets)
     # NULL is a group of its own, so the group columns are matched null-safely.
     on = [sliced["_slice"] == offsets["_slice"]] + [sliced[b].eqNullSafe(offsets[b]) for b in by]
     joined = sliced.join(offsets, on, "inner").select(sliced["*"], *[offsets[c] for c in offsets.columns
