@@ -5,9 +5,10 @@ are bound by position.  Double quotes enclose fields that hold a comma, a
 quote (doubled inside) or significant edge spaces; spaces outside quotes
 are removed.  ``NULL``, ``null``, ``N/A`` and the empty field mean NULL.
 
-Every field is read as text first and then cast with ANSI casts, so a
-non-numeric number fails the scan; ``FAILFAST`` fails it on a line with the
-wrong number of fields.
+Every field is read as text first and then cast; a number that does not
+parse fails the scan with an error naming the column, whatever the
+session's ANSI setting.  ``FAILFAST`` fails it on a line with the wrong
+number of fields.
 """
 
 from __future__ import annotations
@@ -38,7 +39,17 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType = RAW_SALES,
     """Read landing files at ``path`` into ``schema`` (bound by position)."""
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
     text = spark.read.schema(as_text).options(**csv_options()).csv(path)
-    return text.select(*[null_tokens(f.name, tokens).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[_typed(f, tokens).alias(f.name) for f in schema.fields])
+
+
+def _typed(field: StructField, tokens: tuple[str, ...]):
+    value = null_tokens(field.name, tokens)
+    if isinstance(field.dataType, StringType):
+        return value
+    parsed = value.try_cast(field.dataType)
+    bad = value.isNotNull() & parsed.isNull()
+    message = F.concat(F.lit(f"malformed {field.name} in landing file: "), value)
+    return F.when(bad, F.raise_error(message)).otherwise(parsed)
 
 
 def scan_sales_csv(spark: SparkSession, path: str) -> DataFrame:
