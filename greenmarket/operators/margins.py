@@ -18,7 +18,7 @@ from greenmarket.operators.facts import sales_only
 from greenmarket.operators.reports import through_products
 from greenmarket.sources.raw import valid_date_text
 
-def _cost_partials() -> list[Column]:
+def _cost_sums() -> list[Column]:
     qty, cost = exact("quantity_sold_kg"), exact("wholesale_price_rmb_kg")
     parts = {
         "n": F.count(F.lit(1)),
@@ -42,8 +42,8 @@ def costed_totals(fact: DataFrame, keys: tuple[str, ...] = ("month_start",),
     rows = sales_only(fact, costed=True).withColumn("month_start", month_start("sale_date"))
     time_keys = tuple(k for k in keys if k not in product_cols)
     if products is None:
-        return rows.groupBy(*time_keys).agg(*_cost_partials())
-    items = rows.groupBy(*time_keys, "item_code").agg(*_cost_partials())
+        return rows.groupBy(*time_keys).agg(*_cost_sums())
+    items = rows.groupBy(*time_keys, "item_code").agg(*_cost_sums())
     joined = through_products(items, products, *product_cols)
     return joined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUMS])
 

@@ -24,7 +24,7 @@ from greenmarket.operators.facts import sales_only
 # --- partial sums ------------------------------------------------------------
 
 
-def _partials(**extra: Column) -> list[Column]:
+def line_sums(**extra: Column) -> list[Column]:
     """Exact partial sums of a sales line that most reports need."""
     base = {
         "n": F.count(F.lit(1)),
@@ -42,7 +42,7 @@ def _resum(*names: str) -> list[Column]:
 
 def per_item(rows: DataFrame, keys: tuple[str, ...] = (), **extra: Column) -> DataFrame:
     """Partial sums per ``keys`` and item_code (the map-side reduction)."""
-    return rows.groupBy(*keys, "item_code").agg(*_partials(**extra))
+    return rows.groupBy(*keys, "item_code").agg(*line_sums(**extra))
 
 
 def through_products(item_rows: DataFrame, products: DataFrame, *product_cols: str) -> DataFrame:
@@ -62,7 +62,7 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
     Distinct days and items are counted after a reduction to (day, item).
     """
     sales = sales_only(fact)
-    day_item = sales.groupBy("sale_date", "item_code").agg(*_partials(
+    day_item = sales.groupBy("sale_date", "item_code").agg(*line_sums(
         n_disc=F.count_if(F.col("has_discount")),
         n_ret=F.count_if(F.col("txn_type") == "return"),
     ))
@@ -92,7 +92,7 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     """Exact sums of sales per month (month = first day)."""
     return (sales_only(fact)
             .groupBy(month_start("sale_date").alias("month"))
-            .agg(*_partials()))
+            .agg(*line_sums()))
 
 
 def period_growth(df: DataFrame, period: str, value: str, by: tuple[str, ...] = (),
@@ -218,7 +218,7 @@ def sales_by_weekday(fact: DataFrame) -> DataFrame:
     """Lines, revenue, average ticket and quantity per weekday (a ticket is a line)."""
     g = (sales_only(fact)
          .groupBy(weekday_num("sale_date").alias("day_num"))
-         .agg(*_partials()))
+         .agg(*line_sums()))
     everything = F.sum("n").over(Window.partitionBy())
     return g.select(
         F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.col("day_num") + 1).alias("day_name"),

@@ -27,7 +27,7 @@ from pyspark.sql.types import DecimalType
 
 from greenmarket.functions.numeric import ratio, rounded
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import _partials, through_products
+from greenmarket.operators.reports import line_sums, through_products
 
 FEATURES = ("avg_price", "total_volume", "total_revenue", "active_days")
 KEYS = ("item_code", "item_name", "category_name")
@@ -43,7 +43,7 @@ CLUSTER_LABELS = {
 
 def product_features(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Average price (3 places), volume and revenue (2 places) and active days per product."""
-    day_items = sales_only(fact).groupBy("item_code", "sale_date").agg(*_partials())
+    day_items = sales_only(fact).groupBy("item_code", "sale_date").agg(*line_sums())
     joined = through_products(day_items, products, "item_name", "category_name")
     g = joined.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("s_price").alias("s_price"),
                                   F.sum("s_qty").alias("s_qty"), F.sum("s_gross").alias("s_gross"),
