@@ -68,6 +68,22 @@ def scaled(c: Column | str, places: int = 6) -> Column:
     return F.rint(col_of(c) * F.lit(float(10**places))).cast("long")
 
 
+def unit_sum(c: Column | str, places: int = 6) -> Column:
+    """Sum of a double measure in whole 10^-places units (a long).
+
+    Use it for partial sums that are summed again: longs add as primitives
+    at every level, and :func:`units` turns only the final totals into
+    decimals.
+    """
+    return F.sum(scaled(c, places))
+
+
+def units(c: Column | str, places: int = 6) -> Column:
+    """The exact decimal value of a count of 10^-places units."""
+    whole = col_of(c).cast(DecimalType(38, 0))
+    return (whole / F.lit(10**places).cast(DecimalType(38, 0))).cast(DecimalType(38, places))
+
+
 def exact_sum(c: Column | str, places: int = 6) -> Column:
     """Exact sum of a double measure, as a decimal with ``places`` decimals.
 
@@ -77,8 +93,7 @@ def exact_sum(c: Column | str, places: int = 6) -> Column:
     overflow into an error rather than a wrong sum.  Only the final value is
     turned into a decimal.
     """
-    total = F.sum(scaled(c, places)).cast(DecimalType(38, 0))
-    return (total / F.lit(10**places).cast(DecimalType(38, 0))).cast(DecimalType(38, places))
+    return units(unit_sum(c, places), places)
 
 
 def share_pct(part: Column | str, whole: Column | str, places: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from greenmarket.functions.calendar import fiscal_year
 from greenmarket.functions.numeric import AMOUNT, exact, rounded, share_pct
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import line_sums, through_products
+from greenmarket.operators.reports import gross, kg, line_sums, through_products
 from greenmarket.operators.windows import ordered_running_total
 
 # Class boundaries on the running revenue share, and velocity boundaries in
@@ -51,8 +51,8 @@ def product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.sum("s_gross").alias("s_gross"), F.sum("s_qty").alias("s_qty"),
         F.count_distinct("sale_date").alias("active_days"))
     return g.select(*_PRODUCT_KEYS,
-                    rounded("s_gross", 2).alias("total_revenue"),
-                    rounded("s_qty", 2).alias("total_volume_kg"),
+                    rounded(gross(), 2).alias("total_revenue"),
+                    rounded(kg(), 2).alias("total_volume_kg"),
                     F.col("n").alias("transactions"),
                     F.col("active_days"))
 
@@ -157,7 +157,7 @@ def abc_fiscal_year_migration(fact: DataFrame, products: DataFrame, first_day: s
     joined = through_products(items, products)
     per_code = (joined.groupBy("fiscal_year", "item_code")
                 .agg(F.sum("s_gross").alias("s_gross"))
-                .select("fiscal_year", "item_code", F.round("s_gross", 2).cast(_CENTS).alias("revenue")))
+                .select("fiscal_year", "item_code", F.round(gross(), 2).cast(_CENTS).alias("revenue")))
     order = [F.col("revenue").desc(), F.col("item_code").asc_nulls_first()]
     ranked = ordered_running_total(per_code, order, F.col("revenue"), by=("fiscal_year",))
     classes = ranked.select("fiscal_year", "item_code", abc_class(F.col("cum"), F.col("total"), cuts).alias("cls"))

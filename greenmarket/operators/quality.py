@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenmarket.functions.numeric import exact_sum
+from greenmarket.functions.numeric import unit_sum, units
 from greenmarket.operators.facts import sales_only
 
 
@@ -45,9 +45,9 @@ def fact_extent(fact: DataFrame) -> DataFrame:
 def revenue_sanity(fact: DataFrame) -> DataFrame:
     """Unrounded gross and net revenue, distinct items and trading days over sales."""
     day_item = sales_only(fact).groupBy("sale_date", "item_code").agg(
-        exact_sum("gross_revenue_rmb", 4).alias("g"), exact_sum("net_revenue_rmb", 4).alias("n"))
-    return day_item.agg(F.sum("g").cast("double").alias("total_gross_revenue"),
-                        F.sum("n").cast("double").alias("total_net_revenue"),
+        unit_sum("gross_revenue_rmb", 4).alias("g"), unit_sum("net_revenue_rmb", 4).alias("n"))
+    return day_item.agg(units(F.sum("g"), 4).cast("double").alias("total_gross_revenue"),
+                        units(F.sum("n"), 4).cast("double").alias("total_net_revenue"),
                         F.count_distinct("item_code").alias("unique_products"),
                         F.count_distinct("sale_date").alias("trading_days"))
 

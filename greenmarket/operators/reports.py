@@ -18,24 +18,44 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import WEEKDAY_NAMES, day_type, month_start, weekday_num
-from greenmarket.functions.numeric import exact_sum, ratio, rounded, share_pct
+from greenmarket.functions.numeric import ratio, rounded, share_pct, unit_sum, units
 from greenmarket.operators.facts import sales_only
 
 # --- partial sums ------------------------------------------------------------
 
 
 def line_sums(**extra: Column) -> list[Column]:
-    """Exact partial sums of a sales line that most reports need."""
+    """Partial sums of sales lines that most reports need.
+
+    Money and weights are summed as whole units (10^-4 RMB of revenue,
+    10^-6 kg and 10^-6 RMB/kg), so partial sums can be summed again at no
+    cost; ``gross``, ``kg`` and ``price`` turn totals into exact decimals.
+    """
     base = {
         "n": F.count(F.lit(1)),
-        "s_gross": exact_sum("gross_revenue_rmb", 4),
-        "s_qty": exact_sum("quantity_sold_kg"),
-        "s_price": exact_sum("unit_price_rmb_kg"),
+        "s_gross": unit_sum("gross_revenue_rmb", 4),
+        "s_qty": unit_sum("quantity_sold_kg"),
+        "s_price": unit_sum("unit_price_rmb_kg"),
     }
     base.update(extra)
     return [c.alias(n) for n, c in base.items()]
 
 
+def gross(name: str = "s_gross") -> Column:
+    """Revenue in RMB from a sum of 10^-4 RMB units."""
+    return units(name, 4)
+
+
+def kg(name: str = "s_qty") -> Column:
+    """Kilograms from a sum of 10^-6 kg units."""
+    return units(name)
+
+
+def price(name: str = "s_price") -> Column:
+    """RMB per kilogram from a sum of 10^-6 units."""
+    return units(name)
+
+
 def _resum(*names: str) -> list[Column]:
     return [F.sum(n).alias(n) for n in names]
 
@@ -76,10 +96,10 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
         F.col("n").cast("bigint").alias("total_transactions"),
         F.col("days").cast("bigint").alias("trading_days"),
         F.col("items").cast("bigint").alias("active_skus"),
-        rounded("s_qty", 0).alias("total_volume_kg"),
-        rounded("s_gross", 0).alias("total_gross_revenue_rmb"),
-        ratio("s_price", "n", 2).alias("avg_selling_price"),
-        ratio("s_gross", "days", 0).alias("avg_daily_revenue_rmb"),
+        rounded(kg(), 0).alias("total_volume_kg"),
+        rounded(gross(), 0).alias("total_gross_revenue_rmb"),
+        ratio(price(), "n", 2).alias("avg_selling_price"),
+        ratio(gross(), "days", 0).alias("avg_daily_revenue_rmb"),
         share_pct("n_disc", "n", 2).alias("discount_rate_pct"),
         share_pct("n_ret", "n", 2).alias("return_rate_pct"),
     )
@@ -114,10 +134,10 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     g = period_growth(monthly_totals(fact), "month", "s_gross")
     return g.select(
         "month",
-        rounded("s_gross", 2).alias("revenue"),
-        rounded("s_qty", 2).alias("volume_kg"),
+        rounded(gross(), 2).alias("revenue"),
+        rounded(kg(), 2).alias("volume_kg"),
         F.col("n").alias("transactions"),
-        F.col("prev").cast("double").alias("prev_month_revenue"),
+        gross("prev").cast("double").alias("prev_month_revenue"),
         F.col("growth_pct").alias("mom_growth_pct"),
     )
 
@@ -126,8 +146,8 @@ def monthly_volume(fact: DataFrame) -> DataFrame:
     """Monthly revenue, volume and lines, the trend chart's data."""
     return monthly_totals(fact).select(
         "month",
-        rounded("s_gross", 2).alias("revenue"),
-        rounded("s_qty", 2).alias("volume_kg"),
+        rounded(gross(), 2).alias("revenue"),
+        rounded(kg(), 2).alias("volume_kg"),
         F.col("n").alias("transactions"),
     )
 
@@ -139,8 +159,8 @@ def same_month_yoy_growth(fact: DataFrame) -> DataFrame:
     j = m.join(last, "month", "left")
     return j.select(
         "month",
-        rounded("s_gross", 2).alias("revenue"),
-        F.col("s_last").cast("double").alias("last_year_revenue"),
+        rounded(gross(), 2).alias("revenue"),
+        gross("s_last").cast("double").alias("last_year_revenue"),
         share_pct(F.col("s_gross") - F.col("s_last"), "s_last", 2).alias("yoy_growth_pct"),
     )
 
@@ -161,11 +181,11 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     total = F.sum("s_gross").over(Window.partitionBy())
     return g.select(
         "category_name", "category_slug",
-        rounded("s_gross", 2).alias("revenue_total"),
-        rounded("s_qty", 2).alias("volume_kg"),
+        rounded(gross(), 2).alias("revenue_total"),
+        rounded(kg(), 2).alias("volume_kg"),
         F.col("n").alias("transactions"),
         F.col("items").alias("sku_count"),
-        ratio("s_price", "n", 2).alias("avg_price_per_kg"),
+        ratio(price(), "n", 2).alias("avg_price_per_kg"),
         share_pct("s_gross", total, 2).alias("revenue_share_pct"),
     )
 
@@ -176,9 +196,9 @@ def category_price_profile(fact: DataFrame, products: DataFrame) -> DataFrame:
     g = items.groupBy("category_name").agg(*_resum("n", "s_gross", "s_qty", "s_price"))
     return g.select(
         "category_name",
-        rounded("s_gross", 2).alias("revenue"),
-        ratio("s_price", "n", 2).alias("avg_price"),
-        rounded("s_qty", 2).alias("volume_kg"),
+        rounded(gross(), 2).alias("revenue"),
+        ratio(price(), "n", 2).alias("avg_price"),
+        rounded(kg(), 2).alias("volume_kg"),
     )
 
 
@@ -194,8 +214,8 @@ def category_monthly_growth(fact: DataFrame, products: DataFrame) -> DataFrame:
     g = period_growth(category_month_totals(fact, products), "month", "s_gross", by=("category_name",))
     return g.select(
         "category_name", "month",
-        rounded("s_gross", 2).alias("revenue"),
-        F.col("prev").cast("double").alias("prev_month_revenue"),
+        rounded(gross(), 2).alias("revenue"),
+        gross("prev").cast("double").alias("prev_month_revenue"),
         F.col("growth_pct").alias("mom_growth_pct"),
     )
 
@@ -206,7 +226,7 @@ def category_share_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     month_total = F.sum("s_gross").over(Window.partitionBy("month"))
     return g.select(
         "month", "category_name",
-        rounded("s_gross", 2).alias("revenue"),
+        rounded(gross(), 2).alias("revenue"),
         share_pct("s_gross", month_total, 2).alias("share_pct"),
     )
 
@@ -225,9 +245,9 @@ def sales_by_weekday(fact: DataFrame) -> DataFrame:
         "day_num",
         day_type("day_num").alias("day_type"),
         F.col("n").alias("transactions"),
-        rounded("s_gross", 2).alias("revenue_total"),
-        ratio("s_gross", "n", 4).alias("avg_ticket"),
-        ratio("s_qty", "n", 4).alias("avg_qty_kg"),
+        rounded(gross(), 2).alias("revenue_total"),
+        ratio(gross(), "n", 4).alias("avg_ticket"),
+        ratio(kg(), "n", 4).alias("avg_qty_kg"),
         share_pct("n", everything, 2).alias("pct_transactions"),
     )
 

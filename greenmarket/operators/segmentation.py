@@ -27,7 +27,7 @@ from pyspark.sql.types import DecimalType
 
 from greenmarket.functions.numeric import ratio, rounded
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import line_sums, through_products
+from greenmarket.operators.reports import gross, kg, line_sums, price, through_products
 
 FEATURES = ("avg_price", "total_volume", "total_revenue", "active_days")
 KEYS = ("item_code", "item_name", "category_name")
@@ -48,8 +48,8 @@ def product_features(fact: DataFrame, products: DataFrame) -> DataFrame:
     g = joined.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("s_price").alias("s_price"),
                                   F.sum("s_qty").alias("s_qty"), F.sum("s_gross").alias("s_gross"),
                                   F.count_distinct("sale_date").alias("active_days"))
-    return g.select(*KEYS, ratio("s_price", "n", 3).alias("avg_price"),
-                    rounded("s_qty", 2).alias("total_volume"), rounded("s_gross", 2).alias("total_revenue"),
+    return g.select(*KEYS, ratio(price(), "n", 3).alias("avg_price"),
+                    rounded(kg(), 2).alias("total_volume"), rounded(gross(), 2).alias("total_revenue"),
                     "active_days")
 
 
