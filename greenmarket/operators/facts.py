@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from greenmarket.functions.calendar import date_key, month_start
 from greenmarket.functions.flags import has_discount, txn_sign, txn_type
 from greenmarket.functions.numeric import FACTOR, MEASURE, exact, rounded
-from greenmarket.sources.raw import DATE_PATTERN
+from greenmarket.sources.raw import valid_date_text
 
 FACT_COLUMNS = (
     "sale_date", "sale_time", "sale_hour", "item_code", "quantity_sold_kg", "unit_price_rmb_kg",
@@ -66,7 +66,7 @@ def dated_costs(costs: DataFrame) -> DataFrame:
     exactly as with the text comparison.
     """
     d = F.col("price_date")
-    return (costs.where(d.rlike(DATE_PATTERN))
+    return (costs.where(valid_date_text(d))
             .select(F.col("item_code").alias("cost_item"), d.try_cast("date").alias("cost_date"),
                     "wholesale_price_rmb_kg"))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.functions.flags import null_tokens
+from greenmarket.functions.flags import NULL_TOKENS, null_tokens
 from greenmarket.sources.schemas import MAX_LENGTHS, RAW_SCHEMAS
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -66,41 +66,45 @@ def valid_date_text(c: Column) -> Column:
 
 
 def valid_time_text(c: Column) -> Column:
+    """True when ``c`` reads HH:mm:ss or HH:mm:ss.SSS with hour 00-23 and minute, second 00-59."""
     return c.rlike(TIME_PATTERN)
 
 
 # --- sales -----------------------------------------------------------------
 
+_SALES_TEXT = ("sale_date", "sale_time", "sale_or_return", "discount_yn")
+
+
 def _sales_mapped() -> dict[str, Column]:
-    return {
-        "sale_date": null_tokens("sale_date"),
-        "sale_time": null_tokens("sale_time"),
-        "item_code": F.col("item_code"),
-        "quantity_sold_kg": F.col("quantity_sold_kg"),
-        "unit_price_rmb_kg": F.col("unit_price_rmb_kg"),
-        "sale_or_return": null_tokens("sale_or_return"),
-        "discount_yn": null_tokens("discount_yn"),
-    }
-
-
-def sales_reject_reason(mapped: dict[str, Column] | None = None) -> Column:
-    """The first failed check of a sales line, NULL when it passes."""
-    m = _sales_mapped() if mapped is None else mapped
-    d, t = m["sale_date"], m["sale_time"]
+    return {c: (null_tokens(c) if c in _SALES_TEXT else F.col(c))
+            for c in ("sale_date", "sale_time", "item_code", "quantity_sold_kg", "unit_price_rmb_kg",
+                      "sale_or_return", "discount_yn")}
+
+
+def sales_reject_reason() -> Column:
+    """The first failed check of a raw sales line, NULL when it passes.
+
+    The checks read the raw text: a null token is never a date or a time
+    and is shorter than any width limit, so testing the raw value and
+    letting tokens through is the same as testing the mapped value, and it
+    keeps every test a plain column read.
+    """
+    d, t = F.col("sale_date"), F.col("sale_time")
+    date_missing = d.isNull() | d.isin(*NULL_TOKENS)
+    time_missing = t.isNull() | t.isin(*NULL_TOKENS)
     return (
-        F.when(d.isNotNull() & ~valid_date_text(d), F.lit("bad_date"))
-        .when(t.isNotNull() & ~valid_time_text(t), F.lit("bad_time"))
-        .when(_is_nan(m["quantity_sold_kg"]) | _is_nan(m["unit_price_rmb_kg"]), F.lit("nan_measure"))
-        .when(_too_long("raw_sales", {k: m[k] for k in ("sale_or_return", "discount_yn")}), F.lit("too_long"))
+        F.when(~date_missing & ~valid_date_text(d), F.lit("bad_date"))
+        .when(~time_missing & ~valid_time_text(t), F.lit("bad_time"))
+        .when(_is_nan(F.col("quantity_sold_kg")) | _is_nan(F.col("unit_price_rmb_kg")), F.lit("nan_measure"))
+        .when(_too_long("raw_sales", {c: F.col(c) for c in ("sale_or_return", "discount_yn")}), F.lit("too_long"))
     )
 
 
 def load_sales(raw_sales: DataFrame) -> DataFrame:
     """Accepted sales lines, null tokens mapped, dates and times still text."""
-    m = _sales_mapped()
     return (raw_sales
-            .select(*[c.alias(n) for n, c in m.items()])
-            .where(sales_reject_reason({n: F.col(n) for n in m}).isNull()))
+            .where(sales_reject_reason().isNull())
+            .select(*[c.alias(n) for n, c in _sales_mapped().items()]))
 
 
 def sales_quarantine(raw_sales: DataFrame) -> DataFrame:

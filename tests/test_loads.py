@@ -89,3 +89,19 @@ def test_csv_scan_fails_on_malformed_lines(spark, scratch, bad_line):
     path = write_text(f"{scratch}/bad.csv", f"{header}\n{bad_line}\n")
     with pytest.raises(Exception):
         scan_sales_csv(spark, path).collect()
+
+
+# Made-up date and time texts around every boundary of the accepted forms.
+TEXTS = ["2021-01-02", "2021-02-30", "2021-1-05", "2021-01-5 ", " 2021-01-05", "20220315", "2021/11/05",
+         "abcd-ef-gh", "2021-13-01", "2021-01-0a", "09:15:07.250", "09:15:07", "24:00:00", "23:59:59", "23:60:00",
+         "9:15:07", "09:15:07.25", "09:15:07,250", "09:15:60", "19:59:59.999", "0a:15:07", "09:15:07.2500", ""]
+VALID_DATES = {"2021-01-02"}
+VALID_TIMES = {"09:15:07.250", "09:15:07", "23:59:59", "19:59:59.999"}
+
+
+def test_date_and_time_checks_at_their_boundaries(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(t,) for t in TEXTS], "s string")
+    rows = df.select("s", raw.valid_date_text(F.col("s")).alias("d"), raw.valid_time_text(F.col("s")).alias("t"))
+    for r in rows.collect():
+        assert (r.d, r.t) == (r.s in VALID_DATES, r.s in VALID_TIMES), r.s
