@@ -29,3 +29,6 @@ UNION ALL SELECT 'vw_abc_classification', CAST(count(*) AS BIGINT) FROM ({pareto
 
 # After the refresh, the stored fact holds every line once: the full fact.
 FACT_SALES_PARTITION_REFRESH_SQL = BUILD_FACT_SALES_SQL
+
+# The ad-hoc query's default text reads the monthly revenue view.
+AD_HOC_SQL_SQL = reports_sql.MONTHLY_REVENUE_SQL
