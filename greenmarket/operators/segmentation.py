@@ -126,7 +126,7 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
     distinct_points = vectors.select(*zcols).distinct().count()
     k_eff = min(k, distinct_points)
     empty = vectors.select(*KEYS, *FEATURES, F.lit(None).cast("int").alias("cluster"),
-                           F.lit(None).cast("string").alias("cluster_label")).limit(0)
+                           F.lit(None).cast("string").alias("cluster_label")).where(F.lit(False))
     if k_eff == 0:
         return Clustering(empty, None, None)
     if k_eff == 1:
