@@ -13,7 +13,7 @@ stored columns are doubles rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import date_key, month_start
@@ -71,29 +71,65 @@ def dated_costs(costs: DataFrame) -> DataFrame:
                     "wholesale_price_rmb_kg"))
 
 
-def fact_sales(sales: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
-    """Build the fact from loaded sales, loaded costs and the product dimension."""
-    lines = parse_lines(valid_lines(sales))
+def gross_revenue(qty: Column, price: Column) -> Column:
+    """Quantity times price, rounded to four places (unsigned: returns stay positive)."""
+    return rounded(exact(qty) * exact(price), 4)
+
+
+def line_margin(price: Column, cost: Column) -> dict[str, Column]:
+    """Margin per kilogram (the whole price when there is no cost) and markup over cost.
+
+    The markup is NULL when the cost is missing or 0.
+    """
+    p, c = exact(price), exact(cost)
+    return {
+        "margin_per_kg": rounded(p - F.coalesce(c, F.lit(0).cast(MEASURE)), 4),
+        "margin_pct": F.when(c > 0, rounded((p - c) / c * 100, 2)),
+    }
+
+
+def loss_adjustment(qty: Column, retention: Column, price: Column) -> dict[str, Column]:
+    """Quantity and revenue after shrinkage; an item without a retention factor keeps all of it.
+
+    Net revenue uses the unrounded effective quantity, so it is rounded once.
+    """
+    q, p = exact(qty), exact(price)
+    k = F.coalesce(retention.cast(FACTOR), F.lit(1).cast(FACTOR))
+    return {"effective_qty_kg": rounded(q * k, 4), "net_revenue_rmb": rounded(q * k * p, 4)}
+
+
+def join_daily_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Left join of lines to the cost quoted for the same item on the same day.
+
+    Repeated quotes multiply the line; a line without a quote keeps a NULL cost.
+    """
     cost = dated_costs(costs)
+    on = (lines["item_code"] == cost["cost_item"]) & (lines["sale_date"] == cost["cost_date"])
+    return lines.join(cost, on, "left").drop("cost_item", "cost_date")
+
+
+def join_retention(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Left join of lines to the products' retention factors; unknown items survive."""
     keep = products.select(F.col("item_code").alias("dim_item"), "retention_factor")
-    joined = (lines
-              .join(cost, (lines.item_code == cost.cost_item) & (lines.sale_date == cost.cost_date), "left")
-              .join(keep, F.col("item_code") == keep.dim_item, "left"))
-    qty = exact("quantity_sold_kg")
-    price = exact("unit_price_rmb_kg")
-    cost_x = exact("wholesale_price_rmb_kg")
-    k = F.coalesce(F.col("retention_factor").cast(FACTOR), F.lit(1).cast(FACTOR))
-    zero = F.lit(0).cast(MEASURE)
+    return lines.join(keep, lines["item_code"] == keep["dim_item"], "left").drop("dim_item")
+
+
+def fact_sales(sales: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
+    """Build the fact from loaded sales, loaded costs and the product dimension."""
+    joined = join_retention(join_daily_cost(parse_lines(valid_lines(sales)), costs), products)
+    qty, price, cost = F.col("quantity_sold_kg"), F.col("unit_price_rmb_kg"), F.col("wholesale_price_rmb_kg")
+    margin = line_margin(price, cost)
+    adjusted = loss_adjustment(qty, F.col("retention_factor"), price)
     return joined.select(
         "sale_date", "sale_time", "sale_hour", "item_code", "quantity_sold_kg", "unit_price_rmb_kg",
-        rounded(qty * price, 4).alias("gross_revenue_rmb"),
+        gross_revenue(qty, price).alias("gross_revenue_rmb"),
         "txn_type", "txn_sign", "has_discount",
         date_key("sale_date").alias("date_key"),
         "wholesale_price_rmb_kg",
-        rounded(price - F.coalesce(cost_x, zero), 4).alias("margin_per_kg"),
-        F.when(cost_x > 0, rounded((price - cost_x) / cost_x * 100, 2)).alias("margin_pct"),
-        rounded(qty * k, 4).alias("effective_qty_kg"),
-        rounded(qty * k * price, 4).alias("net_revenue_rmb"),
+        margin["margin_per_kg"].alias("margin_per_kg"),
+        margin["margin_pct"].alias("margin_pct"),
+        adjusted["effective_qty_kg"].alias("effective_qty_kg"),
+        adjusted["net_revenue_rmb"].alias("net_revenue_rmb"),
     )
 
 
