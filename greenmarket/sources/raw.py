@@ -34,19 +34,6 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than ``min_partitions``.
-
-    A Parquet file with a single row group is read by a single task, which
-    would then validate and enrich every line alone.  Large inputs arrive in
-    many splits and are left as they are, so this never adds a shuffle at
-    scale.
-    """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def _too_long(table: str, cols: dict[str, Column]) -> Column:
     limits = MAX_LENGTHS[table]
     tests = [F.coalesce(F.length(cols[c]) > n, F.lit(False)) for c, n in limits.items() if c in cols]
