@@ -6,16 +6,19 @@
   kilograms per line than full-price lines, per month and category.
 * ``item_price_elasticity``: per item, the slope of log daily volume on log
   daily average price, a first read of price sensitivity.
+* ``category_margin_bridge``: month-over-month change of each category's
+  gross profit split into volume, price and cost effects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import month_start
 from greenmarket.functions.numeric import AMOUNT, exact, exact_sum, ratio, rounded
 from greenmarket.operators.facts import sales_only
+from greenmarket.operators.margins import costed_totals
 from greenmarket.operators.reports import through_products
 
 
@@ -80,3 +83,36 @@ def item_price_elasticity(fact: DataFrame, min_days: int = 10) -> DataFrame:
     enough = F.col("trading_days") >= min_days
     return g.select("item_code", "trading_days", F.when(enough, F.col("slope")).alias("elasticity"),
                     F.when(enough & F.col("slope").isNotNull(), F.col("r2")).alias("r_squared"))
+
+
+def category_margin_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Month-over-month change of gross profit per category, split into three effects.
+
+    Over costed sales joined to the product dimension, with Q the kilograms,
+    P the revenue per kilogram and C the cost per kilogram of a month, and
+    the previous month with costed sales as the base (subscript 0):
+
+    * volume effect  (Q1 - Q0) * (P0 - C0)
+    * price effect   Q1 * (P1 - P0)
+    * cost effect    -Q1 * (C1 - C0)
+
+    The three add up to profit1 - profit0.  Sums are exact; the per-kilogram
+    figures and effects are doubles rounded to two places.
+    """
+    t = costed_totals(fact, ("month_start", "category_name"), products, ("category_name",))
+    q = F.col("s_qty").cast("double")
+    base = t.select("month_start", "category_name", q.alias("q"),
+                    (F.col("s_gross").cast("double") / q).alias("p"),
+                    (F.col("s_cost_value").cast("double") / q).alias("c"),
+                    (F.col("s_gross") - F.col("s_cost_value")).alias("profit"))
+    w = Window.partitionBy("category_name").orderBy("month_start")
+    prev = {name: F.lag(name).over(w) for name in ("q", "p", "c", "profit")}
+    q1, p1, c1 = F.col("q"), F.col("p"), F.col("c")
+    return base.where(F.col("q") > 0).select(
+        "month_start", "category_name",
+        rounded("profit", 2).alias("gross_profit"),
+        rounded(prev["profit"], 2).alias("prev_gross_profit"),
+        F.round((q1 - prev["q"]) * (prev["p"] - prev["c"]), 2).alias("volume_effect"),
+        F.round(q1 * (p1 - prev["p"]), 2).alias("price_effect"),
+        F.round(-q1 * (c1 - prev["c"]), 2).alias("cost_effect"),
+    )

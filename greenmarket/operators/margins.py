@@ -25,6 +25,7 @@ def _cost_sums() -> list[Column]:
         "s_gross": exact_sum("gross_revenue_rmb", 4),
         "s_net": exact_sum("net_revenue_rmb", 4),
         "s_cost_value": F.sum(qty * cost),
+        "s_qty": exact_sum("quantity_sold_kg"),
         "s_price": exact_sum("unit_price_rmb_kg"),
         "s_cost": exact_sum("wholesale_price_rmb_kg"),
         "s_margin": exact_sum("margin_pct", 2),
@@ -33,7 +34,7 @@ def _cost_sums() -> list[Column]:
     return [c.alias(k) for k, c in parts.items()]
 
 
-_SUMS = ("n", "s_gross", "s_net", "s_cost_value", "s_price", "s_cost", "s_margin", "n_margin")
+_SUMS = ("n", "s_gross", "s_net", "s_cost_value", "s_qty", "s_price", "s_cost", "s_margin", "n_margin")
 
 
 def costed_totals(fact: DataFrame, keys: tuple[str, ...] = ("month_start",),

@@ -301,6 +301,11 @@ def discount_uplift_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return insights.discount_uplift_by_category(i.fact, i.dim_product)
 
 
+def category_margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return insights.category_margin_bridge(i.fact, i.dim_product)
+
+
 def item_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return insights.item_price_elasticity(RetailInputs(spark, folder).fact)
 

@@ -24,3 +24,15 @@ def test_elasticity_matches_a_direct_fit(spark, data_dir):
             continue
         expected = np.polyfit(x, y, 1)[0]
         assert abs(slope - expected) <= 1e-6 * max(1.0, abs(expected))
+
+
+def test_margin_bridge_effects_add_up_to_the_profit_change(spark, data_dir):
+    from greenmarket.plans import queries
+    rows = queries.category_margin_bridge(spark, f"{data_dir}/sf0.01").collect()
+    assert rows
+    for r in rows:
+        if r.prev_gross_profit is None:
+            assert r.volume_effect is None and r.price_effect is None
+            continue
+        change = r.gross_profit - r.prev_gross_profit
+        assert abs(r.volume_effect + r.price_effect + r.cost_effect - change) <= 0.03
