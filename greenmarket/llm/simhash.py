@@ -219,8 +219,10 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 3) -> Da
 def one_of_each(docs: DataFrame, *, words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of each group of near-duplicates: that of its smallest doc_id, columns as they were.
 
-    Of rows with the same doc_id one stays; rows without a doc_id count as one document.
+    Of rows with the same doc_id one stays.  Rows without a doc_id cannot be
+    named and all stay.
     """
     groups = near_duplicates(docs, words=words, max_bits=max_bits)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionAll(docs.where("doc_id is null"))
