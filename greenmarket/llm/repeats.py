@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,69 +136,70 @@ def _repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
 
 
 def covered(docs: DataFrame, length: int = 200) -> DataFrame:
-    """The columns of ``docs`` and spans: the byte ranges (from, to) that repeat, in order and apart.
+    """Doc_id, text and spans of every row: the byte ranges (from, to) that repeat, in order of from.
 
     Texts are taken as UTF-8; a null text is empty, and matches never cross
     texts.  Rows that are repeated as a whole match each other like any
-    other texts.  spans is empty where nothing repeats.
+    other texts.  spans may overlap, and is null where nothing repeats.
     """
-    ref = F.struct("doc_id", F.xxhash64("text").alias("h"))
-    kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("first", "starts", "gram", "content")]))
+    keyed = docs.select(F.struct("doc_id", F.hash("text").alias("h")).alias("ref"), "text")
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("starts", pa.int32()), ("gram", pa.int64()), ("content", pa.int64())]))
 
     def cut(texts: pa.Array) -> pa.Array:
-        counts, parts = [], []
-        for run in runs(texts):
-            found = stretches(run, length)
-            counts.append(np.bincount(found["text"], minlength=len(run)))
-            parts.append([found[f.name] for f in kind.value_type])
-        values = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], fields=list(kind.value_type))
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.concatenate(counts)))), pa.int32()), values)
-
-    schema = "array<struct<first: bigint, starts: bigint, gram: bigint, content: bigint>>"
-    every = append_column(docs.select(ref.alias("ref"), "text"), "s", schema, cut).select("ref", F.inline("s"))
-    shared = every.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1").drop("n").checkpoint()
-
-    alike = shared.groupBy("gram", "content").agg(F.count("*").alias("copies"), F.first("starts").alias("starts"))
-    several = alike.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    copied = alike.where("copies > 1").select("gram", "content", F.lit(0).cast("bigint").alias("a"), F.col("starts").alias("b"))
-    unsettled = shared.join(several, "gram").dropDuplicates(["gram", "content"])
-    wanted = unsettled.groupBy("ref").agg(F.collect_list(F.struct("gram", "content", "first", "starts")).alias("w"))
+        found = [(stretches(run, length), len(run)) for run in runs(texts)]
+        counts = np.concatenate([[0], *(np.bincount(s["text"], minlength=n) for s, n in found)])
+        fields = [pa.array(np.concatenate([np.zeros(0, np.int64), *(s[f.name] for s, _ in found)])).cast(f.type) for f in kind.value_type]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.StructArray.from_arrays(fields, fields=list(kind.value_type)))
+
+    every = append_column(keyed, "s", "array<struct<first: bigint, starts: int, gram: bigint, content: bigint>>", cut)
+    gram, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
+    shared = (every.select("ref", F.inline("s")).withColumn("copies", F.count("*").over(alike)).withColumn("leads", F.row_number().over(alike.orderBy("first")) == 1)
+              .withColumn("differ", F.min("content").over(gram) != F.max("content").over(gram)).where("copies > 1 or differ").checkpoint())
+
+    copied = shared.where("copies > 1").select("ref", F.col("first").alias("from"), (F.col("first") + F.col("starts") + length - 1).alias("to"))
+    wanted = shared.where("differ and leads").groupBy("ref").agg(F.collect_list(F.struct("gram", "first", "starts")).alias("w"))
     binary = F.encode("text", "utf-8")
-    taken = (docs.select(ref.alias("ref"), "text").dropDuplicates(["ref"]).join(wanted, "ref")
-             .select(F.transform("w", lambda w: F.struct(w.gram.alias("gram"), w.content.alias("content"), F.substring(binary, w.first + 1, w.starts + length - 1).alias("bytes"))).alias("w"))
-             .select(F.inline("w")))
+    taken = (keyed.join(wanted, "ref").select("ref", F.transform("w", lambda w: F.struct(
+        w.gram.alias("gram"), w.first.alias("first"), F.substring(binary, w.first + 1, w.starts + length - 1).alias("bytes"))).alias("w"))
+        .select("ref", F.inline("w")).select("gram", "first", "bytes", "ref"))
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, content, texts in _chunks(batches):
-            rows = list(_repeats(texts, length))
+        for chunk in _chunks(batches):
+            rows = list(_repeats(chunk.column(2).to_pylist(), length))
             i, a, b = (np.array(x, np.int64) for x in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram[i], content[i], a, b)], names=["gram", "content", "a", "b"])
+            first = chunk.column(1).to_numpy()[i]
+            ref = chunk.column(3).combine_chunks().take(pa.array(i))
+            yield pa.RecordBatch.from_arrays([ref, pa.array(first + a), pa.array(first + b + length - 1)], names=["ref", "from", "to"])
 
-    partly = taken.repartition("gram").sortWithinPartitions("gram").mapInArrow(transformed, "gram bigint, content bigint, a bigint, b bigint")
-    spans = (shared.join(copied.unionAll(partly), ["gram", "content"])
-             .groupBy("ref").agg(F.array_sort(F.collect_list(F.struct((F.col("first") + F.col("a")).alias("from"), (F.col("first") + F.col("b") + length - 1).alias("to")))).alias("s")))
-    return docs.withColumn("_ref", ref).join(spans, F.col("_ref") == spans.ref, "left").select(*docs.columns, F.coalesce("s", F.array().cast("array<struct<from: bigint, to: bigint>>")).alias("spans"))
+    ref = keyed.schema["ref"].dataType.simpleString()
+    partly = taken.repartition("gram").sortWithinPartitions("gram").mapInArrow(transformed, f"ref {ref}, from bigint, to bigint")
+    spans = copied.unionAll(partly).groupBy("ref").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("spans"))
+    return keyed.join(spans, "ref", "left").select("ref.doc_id", "text", "spans")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows of about a megabyte of text, never cutting the rows of one gram."""
-    rows: list[tuple[int, int, bytes]] = []
-    size = 0
+    kept: list[pa.RecordBatch] = []
     for b in batches:
-        for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2).to_pylist()):
-            if size > _CHUNK and row[0] != rows[-1][0]:
-                yield np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [r[2] for r in rows]
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[2])
-    if rows:
-        yield np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [r[2] for r in rows]
+        kept.append(b)
+        if sum(x.nbytes for x in kept) < _CHUNK:
+            continue
+        rows = pa.Table.from_batches(kept)
+        gram = rows.column(0).to_numpy()
+        new = np.flatnonzero(gram[1:] != gram[:-1]) + 1
+        size = np.cumsum(pc.binary_length(rows.column(2)).to_numpy())
+        at = 0
+        while len(later := new[(new > at) & (size[new - 1] >= (size[at - 1] if at else 0) + _CHUNK)]):
+            yield rows.slice(at, int(later[0]) - at)
+            at = int(later[0])
+        kept = rows.slice(at).combine_chunks().to_batches()
+    if kept:
+        yield pa.Table.from_batches(kept)
 
 
 def removed(docs: DataFrame, length: int = 200) -> DataFrame:
     """Doc_id, kept (the bytes that stay), n_bytes, n_removed and n_spans of every row."""
-    schema = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
-    found = covered(docs.select("doc_id", "text"), length)
+    found = covered(docs, length)
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +208,7 @@ def removed(docs: DataFrame, length: int = 200) -> DataFrame:
             for text, spans in zip(b.column(1), b.column(2)):
                 data = (text.as_py() or "").encode()
                 kept, at, gone = [], 0, 0
-                for s in spans.as_py():
+                for s in spans.as_py() or []:
                     if s["from"] > at or not gone:
                         kept.append(data[at:s["from"]])
                         gone += 1
