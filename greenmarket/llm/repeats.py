@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from greenmarket.llm.texts import Run, Slices, append_column, runs
 
-GRAM = 24
+GRAM = 48
 _LOW = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 20
 
