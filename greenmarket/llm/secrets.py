@@ -1,6 +1,6 @@
 """Finds secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Anything long enough with a digit in it is a candidate.  The forest judges
+Anything long enough with a digit in it is a candidate, and so are issued keys without one.  The forest judges
 it by its length, its changes between kinds of characters, the share covered
 by dictionary words, whether it or its source looks like a path, and the words
 beside it.  It learns from labelled findings.
@@ -15,13 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?=[A-Za-z+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{12,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9]|AKIA[A-Z]{16})[A-Za-z0-9+/_.@-]{12,}"
 # Words that names, hosts and placeholders are made of, and words that announce a secret.
 DICTIONARY = "example|sample|test|dummy|change|user|admin|mail|name|host|local|server|file|data|image|index|page|article|version|build|http|www|com|org|net"
 ANNOUNCES = r"(token|secret|passw|pwd|api.?key|access.?key|credential|auth|private)"
 # Findings whose format alone settles them: issued keys and assignments to a secret's name, or addresses, numbers, dates and identifiers.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[0-9A-Za-z-]{10,}|sk-[A-Za-z0-9]{20,}|AIza[0-9A-Za-z_-]{35})$"
-ASSIGNED = ANNOUNCES + r"\S* ?[:=] ?\"?$"
+ASSIGNED = ANNOUNCES + r"\S* ?[:=] ?[\"']?$"
 HARMLESS = r"^([0-9.+-]+|[^@]+@[^@]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}T.*|(https?|www)\S*|[a-z0-9-]+(\.[a-z0-9-]+)*\.(com|org|net|html?|png|jpg))$"
 FEATURES = ["size", "changes", "digits", "capitals", "distinct", "covered", "path", "announced", "assigned"]
 
@@ -29,19 +29,21 @@ FEATURES = ["size", "changes", "digits", "capitals", "distinct", "covered", "pat
 def candidates(docs: DataFrame) -> DataFrame:
     """Doc_id, value, before, after and the features of every candidate in the texts.
 
-    before holds the two words before the value and what precedes it in its
-    own word.  A column ``source``, if there is one, is taken as the text's path.
+    before and after hold the text beside the value, up to 40 characters.
+    A column ``source``, if there is one, is taken as the text's path.
     Null and empty texts have no candidates; repeated rows repeat theirs.
     """
     source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
-    words = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", source.alias("source"), F.split("text", r"\s+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
-    found = F.flatten(F.transform("at", lambda i: F.transform(
-        F.regexp_extract_all(F.get("words", i), F.lit(CANDIDATE), F.lit(0)),
-        lambda v: F.struct(v.alias("value"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.split_part(F.get("words", i), v, F.lit(1))).alias("before"),
-                           F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))))
-    rows = words.select("doc_id", "source", "words", at.alias("at")).where(F.size("at") > 0).select("doc_id", "source", F.explode(found).alias("f"))
-    return rows.select("doc_id", "source", "f.*").select("doc_id", "value", "before", "after", *_features())
+    values, between = _parts()
+    found = F.arrays_zip(values.alias("value"), between.alias("before"), F.slice(between, 2, F.size(values) + 1).alias("after"))
+    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", source.alias("source"), F.inline(found).alias("value", "before", "after"))
+    return (rows.where("value is not null").withColumn("before", F.right("before", F.lit(40))).withColumn("after", F.left("after", F.lit(40)))
+            .select("doc_id", "value", "before", "after", *_features()))
+
+
+def _parts() -> tuple[Column, Column]:
+    """The candidates in a text, and the pieces of text before, between and after them."""
+    return F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE, -1)
 
 
 def _features() -> list[Column]:
@@ -98,9 +100,9 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 def redacted(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; rows and other columns stay as they are."""
     found = scan(docs, labelled).where("secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
+    values, between = _parts()
+    kept = F.zip_with(between, values, lambda t, v: F.concat(t, F.when(v.isNull(), "").when(F.array_contains("_secrets", v), mark).otherwise(v)))
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     hit = docs.where(suspect).join(found, docs.doc_id.eqNullSafe(found._id), "left")
-    hit = hit.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    hit = hit.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))).select(*docs.columns)
     return docs.where(~suspect).unionAll(hit)
