@@ -176,6 +176,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterat
 
 def _forest(fp: np.ndarray, home: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs that connect what is close within each group; one row of a pair must be at home."""
+    bits = fp.view(np.uint64)
     sizes = np.diff(np.concatenate((starts, [len(fp)])))
     root = np.arange(len(fp))
     end = np.repeat(starts + sizes, sizes)
@@ -184,7 +185,7 @@ def _forest(fp: np.ndarray, home: np.ndarray, starts: np.ndarray, max_bits: int)
     while len(rows):
         rows = rows[rows + step < end[rows]]
         other = rows + step
-        near = (np.bitwise_count(fp[rows] ^ fp[other]) <= max_bits) & (home[rows] | home[other])
+        near = (np.bitwise_count(bits[rows] ^ bits[other]) <= max_bits) & (home[rows] | home[other])
         a, b = rows[near], other[near]
         while len(a):
             ra, rb = root[a], root[b]
