@@ -59,6 +59,22 @@ def ratio(num: Column | str, den: Column | str, places: int) -> Column:
     return F.when(d != 0, F.round(value, places).cast("double"))
 
 
+def mean_half_even(total: Column | str, count: Column | str, unit_places: int, places: int) -> Column:
+    """``total / count`` rounded once, halves to even, as a double.
+
+    ``total`` counts units of 10^-unit_places, of which there are more than
+    ``places``.  NULL when ``count`` is 0.
+    """
+    whole = DecimalType(38, 0)
+    n = F.abs(col_of(total).cast(whole))
+    d = (col_of(count).cast(DecimalType(20, 0)) * F.lit(10 ** (unit_places - places))).cast(whole)
+    low = F.call_function("div", n, d).cast(whole)
+    twice = ((n - low * d) * 2).cast(whole)
+    up = (twice > d) | ((twice == d) & (low % 2 == 1))
+    value = (low + up.cast("int")).cast("double") / F.lit(float(10**places))
+    return F.when(col_of(count) != 0, F.when(col_of(total) < 0, -value).otherwise(value))
+
+
 def scaled(c: Column | str, places: int = 6) -> Column:
     """A double measure as a whole number of 10^-places units (a long).
 

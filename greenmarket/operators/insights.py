@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import month_start
-from greenmarket.functions.numeric import AMOUNT, exact, exact_sum, ratio, rounded
+from greenmarket.functions.numeric import AMOUNT, exact, exact_sum, ratio, rounded, unit_sum
 from greenmarket.operators.facts import sales_only
 from greenmarket.operators.margins import costed_totals
 from greenmarket.operators.reports import through_products
@@ -67,22 +67,22 @@ def discount_uplift_by_category(fact: DataFrame, products: DataFrame) -> DataFra
                     F.when((F.col("n_disc") > 0) & (F.col("n_full") > 0), uplift).alias("uplift_pct"))
 
 
-def item_price_elasticity(fact: DataFrame, min_days: int = 10) -> DataFrame:
+def item_price_elasticity(fact: DataFrame) -> DataFrame:
     """Per item, least-squares slope of ln(daily kilograms) on ln(daily mean price).
 
-    Days are an item's trading days; the slope needs ``min_days`` of them and
-    some price variation, else it is NULL.  Both regressions run as built-in
-    aggregates over one row per item and day.
+    Days are an item's trading days.  Where all days share one mean price there
+    is no slope and it is NULL; mean prices come from exact sums, so equal prices
+    give equal means.  Few days give a poor estimate: filter on trading_days.
     """
     days = (sales_only(fact).where(F.col("item_code").isNotNull())
             .groupBy("item_code", "sale_date")
-            .agg(F.sum("quantity_sold_kg").alias("kg"), F.avg("unit_price_rmb_kg").alias("price")))
-    logs = days.select("item_code", F.log("kg").alias("y"), F.log("price").alias("x"))
+            .agg(F.sum("quantity_sold_kg").alias("kg"), (unit_sum("unit_price_rmb_kg") / F.count("unit_price_rmb_kg")).alias("price")))
+    logs = days.select("item_code", F.log("kg").alias("y"), F.log(F.col("price") / 10**6).alias("x"))
     g = logs.groupBy("item_code").agg(F.count(F.lit(1)).alias("trading_days"),
-                                      F.regr_slope("y", "x").alias("slope"), F.regr_r2("y", "x").alias("r2"))
-    enough = F.col("trading_days") >= min_days
-    return g.select("item_code", "trading_days", F.when(enough, F.col("slope")).alias("elasticity"),
-                    F.when(enough & F.col("slope").isNotNull(), F.col("r2")).alias("r_squared"))
+                                      F.regr_slope("y", "x").alias("slope"), F.regr_r2("y", "x").alias("r2"),
+                                      (F.min("x") < F.max("x")).alias("varies"))
+    return g.select("item_code", "trading_days", F.when(F.col("varies"), F.col("slope")).alias("elasticity"),
+                    F.when(F.col("varies"), F.col("r2")).alias("r_squared"))
 
 
 def category_margin_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:

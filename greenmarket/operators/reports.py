@@ -57,7 +57,7 @@ def price(name: str = "s_price") -> Column:
 
 
 def _resum(*names: str) -> list[Column]:
-    return [F.sum(n).alias(n) for n in names]
+    return [F.sum(F.col(n).cast("decimal(38,0)") if n.startswith("s_") else n).alias(n) for n in names]
 
 
 def per_item(rows: DataFrame, keys: tuple[str, ...] = (), **extra: Column) -> DataFrame:

@@ -23,9 +23,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from greenmarket.functions.numeric import ratio, rounded
+from greenmarket.functions.numeric import mean_half_even, ratio, rounded, unit_sum
 from greenmarket.operators.facts import sales_only
 from greenmarket.operators.reports import gross, kg, line_sums, price, through_products
 
@@ -102,26 +101,24 @@ def _rename_by_centroid(means: list[dict]) -> dict[int, int]:
 
 
 def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: int = 10,
-                     max_iter: int = 300, rows_per_partition: int = 50_000, parallel_fits: int = 4) -> Clustering:
+                     max_iter: int = 300, partitions: int = 16, parallel_fits: int = 4) -> Clustering:
     """k-means on the z-scores, best of ``starts`` seeded fits, clusters renumbered and named.
 
-    The input rows are hash-partitioned by product key (one partition per
-    ``rows_per_partition`` products) and sorted inside each partition before
+    The input rows are hash-partitioned by product key into a fixed number
+    of ``partitions`` and sorted inside each partition before
     they are cached, so the seeded fits see the same rows in the same places
     on every run and give the same answer.  Iterations run until the centres
     stop moving (``tol = 0``), so every product ends nearest to its own
-    cluster's mean.  The starts are independent, so they are submitted from
+    cluster's mean.  A best fit that was still moving after ``max_iter``
+    iterations is an error.  The starts are independent, so they are submitted from
     a few driver threads at once, as MLlib's own model selection does; each
     fit is a sequence of small Spark jobs, and running them side by side
     keeps the executors busy.
     """
     z = standardized_features(features)
     zcols = [f"z_{c}" for c in FEATURES]
-    spark = features.sparkSession
-    rows = z.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_partition + 1))
     vectors = (VectorAssembler(inputCols=zcols, outputCol="features")
-               .transform(z.repartition(parts, *KEYS).sortWithinPartitions(*KEYS))
+               .transform(z.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS))
                .persist(StorageLevel.MEMORY_AND_DISK))
     distinct_points = vectors.select(*zcols).distinct().count()
     k_eff = min(k, distinct_points)
@@ -142,6 +139,8 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
         fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
     runs = [(s, cost) for s, cost, _ in fitted]
     best_seed, best_cost, best = min(fitted, key=lambda f: (f[1], f[0]))
+    if best.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge within {max_iter} iterations; allow more with max_iter")
     assigned = best.transform(vectors)
     # At most k rows come back: one mean vector per cluster.
     means = [r.asDict() for r in assigned.groupBy(F.col("kmeans_cluster").alias("cluster"))
@@ -158,7 +157,5 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:
     """Mean unscaled features per segment, rounded half to even (NULL counts as 0)."""
-    exact3 = DecimalType(20, 3)
-    return clustered.groupBy("cluster_label").agg(
-        *[F.bround(F.avg(F.coalesce(F.col(c).cast(exact3), F.lit(0).cast(exact3))), 2).cast("double").alias(c)
-          for c in FEATURES])
+    sums = clustered.groupBy("cluster_label").agg(F.count("*").alias("n"), *[unit_sum(F.coalesce(F.col(c), F.lit(0.0)), 3).alias(c) for c in FEATURES])
+    return sums.select("cluster_label", *[mean_half_even(c, "n", 3, 2).alias(c) for c in FEATURES])

@@ -86,6 +86,14 @@ def publish_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_reporting_views(wh)
 
 
+def calendar_day_count(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.calendar_day_count(RetailInputs(spark, folder).dim_date)
+
+
+def days_per_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.days_per_fiscal_year(RetailInputs(spark, folder).dim_date)
+
+
 def product_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_counts(RetailInputs(spark, folder).dim_product)
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from greenmarket.functions.flags import NULL_TOKENS, null_tokens
 from greenmarket.sources.schemas import MAX_LENGTHS, RAW_SCHEMAS
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?\z"
 
 REJECT_REASONS = ("bad_date", "bad_time", "nan_measure", "too_long")
 

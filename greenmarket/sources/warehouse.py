@@ -8,8 +8,8 @@ job that stops half way can simply be run again.
 
 The default root is a folder below the session's ``spark.checkpoint.dir``,
 the shared location a cluster names for durable intermediate data.  Where a
-session has no such setting (a local test), a fresh temporary folder is
-used instead.
+local session has no such setting, as in tests, a fresh temporary folder is
+used instead; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -23,11 +23,17 @@ LAYERS = ("raw", "staging", "analytics", "reporting")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one if unset."""
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a fresh temporary folder.  On a cluster
+    that would be a different disk on every machine, so there it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass a root")
         root = tempfile.mkdtemp(prefix="greenmarket-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -125,21 +125,21 @@ def start_watermarked_daily_revenue(spark: SparkSession, landing: str, costs: Da
                                     ) -> StreamingQuery:
     """Daily sales revenue, emitted once the watermark passes the day.
 
-    Event time is the line's date and time of day (midnight when the time is
-    missing).  A line whose day is already behind the watermark when it
+    Event time is the line's date and time of day, taken as UTC like the day
+    windows (midnight when the time is missing).  A line whose day is already behind the watermark when it
     arrives is dropped, so each day is written exactly once and never
     revised.
     """
     sales = _stream_sales(spark, landing, costs, products, files_per_batch)
     event_time = F.to_timestamp(F.concat_ws(" ", F.col("sale_date").cast("string"),
-                                            F.coalesce(F.substring("sale_time", 1, 8), F.lit("00:00:00"))))
+                                            F.coalesce(F.substring("sale_time", 1, 8), F.lit("00:00:00")), F.lit("UTC")))
     days = (sales.withColumn("event_time", event_time)
             .withWatermark("event_time", delay)
             .groupBy(F.window("event_time", "1 day").alias("day"))
             .agg(exact_sum("gross_revenue_rmb", 4).alias("s_gross"),
                  exact_sum("quantity_sold_kg").alias("s_qty"),
                  F.count(F.lit(1)).alias("lines")))
-    result = days.select(F.to_date(F.col("day.start")).alias("sale_date"), rounded("s_gross", 2).alias("revenue"),
+    result = days.select(F.to_date(F.to_utc_timestamp("day.start", F.current_timezone())).alias("sale_date"), rounded("s_gross", 2).alias("revenue"),
                          rounded("s_qty", 2).alias("volume_kg"), "lines")
     writer = (result.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))

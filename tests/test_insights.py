@@ -19,8 +19,8 @@ def test_elasticity_matches_a_direct_fit(spark, data_dir):
         n, slope = got[code]
         assert n == len(group)
         x, y = np.log(group["price"].to_numpy()), np.log(group["kg"].to_numpy())
-        if n < 10 or np.ptp(x) == 0:
-            assert slope is None or n >= 10
+        if np.ptp(x) < 1e-12:
+            assert slope is None
             continue
         expected = np.polyfit(x, y, 1)[0]
         assert abs(slope - expected) <= 1e-6 * max(1.0, abs(expected))
