@@ -36,6 +36,10 @@ class RetailInputs:
     def sales(self) -> DataFrame:
         return raw.load_sales(self.raw("raw_sales"))
 
+    @cached_property
+    def receipt_lines(self) -> DataFrame:
+        return raw.load_receipt_lines(self.raw("raw_receipt_lines"))
+
     @cached_property
     def costs(self) -> DataFrame:
         return raw.load_wholesale_prices(self.raw("raw_wholesale_prices"))

@@ -9,6 +9,7 @@ tables, which also cuts the lineage of everything computed before.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from greenmarket.sources import raw
 from greenmarket.sources.warehouse import Warehouse
 
 RAW_TABLES = ("raw_products", "raw_sales", "raw_wholesale_prices", "raw_loss_rates")
-FACT_ORDER = ("sale_date", "item_code")
+# The time comes last so that one item's day can span several tasks.
+FACT_ORDER = ("sale_date", "item_code", "sale_time")
 
 # The five reporting views and the reports behind them.
 REPORTING_VIEWS = ("vw_monthly_revenue", "vw_revenue_by_category", "vw_sales_by_weekday", "vw_margin_trend",
@@ -52,7 +54,7 @@ def build_dim_date(warehouse: Warehouse, start: str = CALENDAR_START, end: str =
 
 
 def build_fact_sales(warehouse: Warehouse, sales: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
-    """Write the fact ordered by (sale_date, item_code) for date-range reads.
+    """Write the fact ordered by (sale_date, item_code, sale_time) for date-range reads.
 
     Range partitioning and sorting before the write make each Parquet file
     and row group cover a narrow slice of dates, so a date filter skips most
@@ -116,16 +118,17 @@ def refresh_fact_partitions(warehouse: Warehouse, batch: DataFrame, batch_id: st
                             products: DataFrame, name: str = "fact_sales_by_month") -> DataFrame:
     """Apply one batch of loaded sales lines to a fact stored by sale month.
 
-    The fact is partitioned by ``sale_month`` and ``load_batch``.  A batch is
-    written with dynamic partition overwrite, so only the (month, batch)
-    partitions it touches are replaced: earlier batches in the same months
-    are untouched, and applying the same batch again rewrites the same
-    partitions with the same rows instead of adding copies.
+    The fact is partitioned by ``load_batch`` and ``sale_month``.  A batch
+    replaces all that its earlier version wrote, also in months it no longer
+    has lines for, and touches no other batch.  So applying a batch again
+    leaves the same rows.  Lines are dealt out by month, and large months are
+    split, so a month gets few files.
     """
-    fact = (fact_sales(batch, costs, products)
-            .withColumn("sale_month", F.date_format(F.trunc("sale_date", "month"), "yyyy-MM"))
-            .withColumn("load_batch", F.lit(batch_id)))
-    return warehouse.write(fact, "analytics", name, partition_by=("sale_month", "load_batch"), dynamic=True)
+    fact = fact_sales(batch, costs, products).withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+    folder = f"{warehouse.path('analytics', name)}/load_batch={quote(batch_id, safe='')}"
+    fact.hint("rebalance", F.col("sale_month")).write.mode("overwrite").partitionBy("sale_month").parquet(folder)
+    warehouse.register("analytics", name, partitioned=True)
+    return warehouse.table("analytics", name)
 
 
 def stored_fact(warehouse: Warehouse, name: str = "fact_sales_by_month") -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import approx, demand, insights, margins, pareto, quality, reports, returns, segmentation
+from greenmarket.operators import (approx, baskets, coverage, demand, insights, margins, pareto, purchasing, quality, reports,
+                                   returns, segmentation)
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
 from greenmarket.sources import raw
@@ -373,3 +374,34 @@ def ad_hoc_sql(spark: SparkSession, folder: str, text: str | None = None) -> Dat
     """Build the warehouse from ``folder`` and run ``text`` (by default, monthly revenue by view)."""
     jobs.build_warehouse(Warehouse(spark), folder)
     return jobs.ad_hoc_sql(spark, text or "SELECT * FROM vw_monthly_revenue")
+
+
+# --- baskets, purchases and coverage -------------------------------------------
+
+
+def basket_size_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_size_by_weekday(RetailInputs(spark, folder).receipt_lines)
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.items_bought_together(RetailInputs(spark, folder).receipt_lines)
+
+
+def sales_with_last_known_cost(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return purchasing.sales_with_last_known_cost(i.sales, i.costs)
+
+
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return purchasing.replenishment_plan(i.sales, i.loss_rates)
+
+
+def sales_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return coverage.sales_line_reconciliation(i.raw("raw_sales"), i.products, i.fact)
+
+
+def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return coverage.calendar_coverage(i.fact, i.dim_date)

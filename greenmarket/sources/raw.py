@@ -94,6 +94,13 @@ def load_sales(raw_sales: DataFrame) -> DataFrame:
             .select(*[c.alias(n) for n, c in _sales_mapped().items()]))
 
 
+def load_receipt_lines(raw_lines: DataFrame) -> DataFrame:
+    """Accepted lines of numbered receipts, checked and mapped like sales lines."""
+    return (raw_lines
+            .where(sales_reject_reason().isNull())
+            .select("receipt_id", *[c.alias(n) for n, c in _sales_mapped().items()]))
+
+
 def sales_quarantine(raw_sales: DataFrame) -> DataFrame:
     """Rejected sales lines with their original values and a reason."""
     return (raw_sales

@@ -24,6 +24,9 @@ RAW_SALES = StructType([
     StructField("discount_yn", StringType()),
 ])
 
+# Lines of the tills that number their receipts.
+RAW_RECEIPT_LINES = StructType([StructField("receipt_id", LongType()), *RAW_SALES.fields])
+
 RAW_WHOLESALE_PRICES = StructType([
     StructField("price_date", StringType()),
     StructField("item_code", LongType()),
@@ -39,6 +42,7 @@ RAW_LOSS_RATES = StructType([
 RAW_SCHEMAS = {
     "raw_products": RAW_PRODUCTS,
     "raw_sales": RAW_SALES,
+    "raw_receipt_lines": RAW_RECEIPT_LINES,
     "raw_wholesale_prices": RAW_WHOLESALE_PRICES,
     "raw_loss_rates": RAW_LOSS_RATES,
 }

@@ -7,9 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from greenmarket.operators.dimensions import dim_product
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
+from greenmarket.sources import raw
 from greenmarket.sources.warehouse import Warehouse
+from tests.retail_rows import frames
 
 
 def as_multiset(df):
@@ -36,6 +39,17 @@ def test_refresh_keeps_earlier_batches_in_the_same_month(spark, data_dir, scratc
     assert as_multiset(jobs.stored_fact(wh)) == as_multiset(inputs.fact)
 
 
+def test_a_corrected_batch_leaves_no_month_behind(spark, scratch):
+    f = frames(spark)
+    wh, lines = Warehouse(spark, scratch), raw.load_sales(f["raw_sales"])
+    costs, products = raw.load_wholesale_prices(f["raw_wholesale_prices"]), dim_product(raw.load_products(f["raw_products"]), raw.load_loss_rates(f["raw_loss_rates"]))
+    jobs.refresh_fact_partitions(wh, lines, "till 1", costs, products)
+    jobs.refresh_fact_partitions(wh, lines, "till 2", costs, products)
+    jobs.refresh_fact_partitions(wh, lines.where("sale_date < '2021-02-01'"), "till 1", costs, products)
+    months = spark.table("analytics.fact_sales_by_month").groupBy("load_batch", "sale_month").count()
+    assert {tuple(r) for r in months.collect()} == {("till 1", "2021-01", 2), ("till 2", "2021-01", 2), ("till 2", "2021-03", 4)}
+
+
 def test_warehouse_build_reruns_to_the_same_tables(spark, data_dir, scratch):
     wh = Warehouse(spark, scratch)
     first = as_multiset(jobs.build_warehouse(wh, f"{data_dir}/sf0.001"))
