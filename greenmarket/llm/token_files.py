@@ -21,11 +21,12 @@ STRIPE_BYTES = 16 << 20
 
 
 def write(docs: DataFrame, path: str, *, tokenizer: str | None = None, end: int = 0) -> None:
-    """Write doc_id, first and ids of every row to a new folder ``path``.
+    """Write doc_id, first, stop and ids of every row to a new folder ``path``.
 
     ids are those of the whole text and then ``end``; a null text is an empty
     one.  Files ascend by doc_id, nulls first, and rows of one doc_id by a
-    hash of their text.  first counts the ids before the row in its file.
+    hash of their text.  first and stop count the ids in the file before the
+    row and up to its end.
     """
     shared = tokens.load(docs.sparkSession, tokenizer)
     order = ["doc_id", F.xxhash64("text")]
@@ -39,18 +40,18 @@ def write(docs: DataFrame, path: str, *, tokenizer: str | None = None, end: int
                 ids = tokens.encode(part.column(1), shared, end)
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(ids))])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(before + bounds[:-1]), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)],
-                                                 names=["doc_id", "first", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(before + bounds[:-1]), pa.array(before + bounds[1:]),
+                                                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)], names=["doc_id", "first", "stop", "ids"])
                 before += int(bounds[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    (ordered.mapInArrow(encoded, f"doc_id {kind}, first bigint, ids array<int>").write
+    (ordered.mapInArrow(encoded, f"doc_id {kind}, first bigint, stop bigint, ids array<int>").write
      .option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
      .option("orc.stripe.size", str(STRIPE_BYTES)).option("compression", "zstd").orc(path))
 
 
 def read(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """Doc_id, first and ids of all documents, or of those listed, reading only their stripes."""
+    """Doc_id, first, stop and ids of all documents, or of those listed, reading only their stripes."""
     rows = spark.read.orc(path)
     return rows if doc_ids is None else rows.where(F.col("doc_id").isin(doc_ids))
 
@@ -72,7 +73,7 @@ def digest(spark: SparkSession, path: str) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     rows = (rows.select("doc_id", F.col("_metadata.file_name").alias("file"), "first", "ids")
             .mapInArrow(summed, f"doc_id {kind}, file string, first bigint, n_tokens bigint, ids_crc32 bigint"))
-    files = spark.read.orc(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.max(F.col("first") + F.size("ids")).alias("size"))
+    files = spark.read.orc(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.max("stop").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     return rows.join(files, "file").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
