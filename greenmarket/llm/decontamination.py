@@ -29,8 +29,9 @@ _SIEVE_BITS = 22
 
 def text_shingles(run: Run, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed shingles of a run's texts, without regard to case and punctuation."""
+    run = lower(run)
     starts, stops, bounds = spans(run, letters_only=True)
-    return shingles(Slices(lower(run.data)).hash(starts, stops), bounds, words)
+    return shingles(Slices(run.data).hash(starts, stops), bounds, words)
 
 
 def _row_shingles(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
+from sys import maxunicode
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,11 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 @dataclass
 class Run:
-    """Consecutive whole texts: their bytes and where each text begins and ends."""
+    """Consecutive whole texts: their bytes or code points, and where each text begins and ends."""
 
     first_row: int
     data: np.ndarray
@@ -78,23 +76,28 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def lower(data: np.ndarray) -> np.ndarray:
-    """Lower-case the ASCII letters and the accented Latin-1 letters of UTF-8 bytes."""
-    out = _LOWER[data]
-    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
-    accented = accented[(data[accented] >= 0x80) & (data[accented] <= 0x9E) & (data[accented] != 0x97)]
-    out[accented] += 32
-    return out
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter or digit."""
+    return np.fromiter((chr(c).isalnum() for c in range(maxunicode + 1)), bool, maxunicode + 1)
+
+
+def lower(run: Run) -> Run:
+    """The texts of a run of bytes in lower case, as code points."""
+    data = run.data.tobytes()
+    texts = [data[a:b].decode("utf-8", "replace").lower() for a, b in pairwise(run.bounds.tolist())]
+    return Run(run.first_row, np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), np.cumsum([0, *map(len, texts)]))
 
 
 def spans(run: Run, letters_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and stops of the words of a run, and the number of words before each text.
 
-    Words are runs of letters and digits, or else of anything but white space.
+    Words are runs of letters and digits, which takes a run of code points, or
+    else of anything but white space.
     """
     if not len(run.data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(run.bounds), np.int64)
-    inside = _LETTER[run.data] if letters_only else ~_SPACE[run.data]
+    inside = _letters()[run.data] if letters_only else ~_SPACE[run.data]
     edges = np.zeros(len(inside) + 1, bool)
     edges[1:-1] = inside[1:] != inside[:-1]
     edges[run.bounds] = True

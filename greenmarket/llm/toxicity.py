@@ -1,7 +1,7 @@
 """Toxicity scores from a small convolutional network over hashed word embeddings.
 
 A word's vector is the sum of two learned vectors, found by the hash of the
-word and of its first four bytes, so that unseen forms of a known stem still
+word and of its first four letters, so that unseen forms of a known stem still
 count.  Filters one, two and three words wide slide over the whole text, each
 keeps its highest response, and a logistic layer turns these into a score.
 
@@ -56,8 +56,9 @@ class ToxicityModel:
 
 def word_buckets(run: Run) -> tuple[np.ndarray, np.ndarray]:
     """Two buckets per word, with empty words after each text, and where each text begins."""
+    run = lower(run)
     starts, stops, bounds = spans(run, letters_only=True)
-    slices = Slices(lower(run.data))
+    slices = Slices(run.data)
     whole = slices.hash(starts, stops) % np.uint64(BUCKETS)
     stem = slices.hash(starts, np.minimum(stops, starts + 4)) % np.uint64(BUCKETS)
     text = np.repeat(np.arange(len(run)), np.diff(bounds))

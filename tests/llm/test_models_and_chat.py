@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from greenmarket.llm import chat, quality, secrets, toxicity
+from greenmarket.llm.texts import runs
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,11 @@ def test_toxicity_on_held_out_texts(labelled):
     assert sum(r.toxic == (r.label == 1) for r in held) >= 0.95 * len(held)
 
 
+def test_toxicity_sees_the_same_words_in_other_capitals_and_signs():
+    plain, dressed = (toxicity.word_buckets(next(runs(pa.array([t]))))[0].tolist() for t in ("ты дурак été", "\u201cТЫ\u00a0ДУРАК\u201d\u2014ÉTÉ\u2026"))
+    assert plain == dressed
+
+
 def test_quality_on_held_out_texts(labelled):
     model = quality.train(labelled, labelled.where("doc_id % 5 > 0"))
     scores = {r.doc_id: r.quality for r in quality.score(labelled, model).collect()}

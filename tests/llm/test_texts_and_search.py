@@ -88,6 +88,15 @@ def test_benchmark_items_inside_long_texts(spark, docs):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 2
 
 
+def test_typographic_signs_and_capitals_do_not_hide_an_item(spark):
+    words = "вода течёт под старым мостом и где the river λόγος turns été slowly past seven mills".split()
+    texts = [" ".join(words), " ".join(words).upper(), "\u00a0".join(words), " ".join(f"\u201c{w}\u201d" for w in words), "\u2014".join(words), " ".join(words[:7])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for item in texts[:5]:
+        found = decontamination.contained_items(table, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        assert sorted((r.doc_id, r.containment) for r in found.collect()) == [(i, 1.0) for i in range(5)]
+
+
 def test_stored_tokens_and_packing_are_exact(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
