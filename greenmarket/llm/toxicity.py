@@ -39,8 +39,14 @@ class ToxicityModel:
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def scores(self, run: Run) -> np.ndarray:
-        """Scores from 0 to 1 of the texts of a run."""
+        """Scores from 0 to 1 of the texts of a run.
+
+        Windows start on a text's own words and reach at most into the empty
+        words after it.  Without words every filter's response is 0.
+        """
         words, bounds = word_buckets(run)
+        after = (bounds[1:, None] - np.arange(1, PAD + 1)).ravel()
+        filled = np.diff(bounds) > PAD
         per_width = self.responses.shape[1] // sum(WIDTHS)
         response = self.responses[words[:, 0]] + self.responses[words[:, 1]]
         pooled, at = [], 0
@@ -48,9 +54,10 @@ class ToxicityModel:
             total = response[:len(words) - PAD, at:at + per_width].copy()
             for k in range(1, width):
                 total += response[k:len(words) - PAD + k, at + k * per_width:at + (k + 1) * per_width]
-            pooled.append(np.maximum.reduceat(total, bounds[:-1], axis=0))
+            total[after] = -np.inf
+            pooled.append(np.where(filled[:, None], np.maximum.reduceat(total, bounds[:-1], axis=0), 0))
             at += width * per_width
-        z = np.maximum(np.hstack(pooled) + self.filter_bias, 0) @ self.output + self.output_bias
+        z = (np.maximum(np.hstack(pooled) + self.filter_bias, 0) * self.output).sum(axis=1) + self.output_bias
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 

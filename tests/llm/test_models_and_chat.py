@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -39,6 +40,17 @@ def test_toxicity_sees_the_same_words_in_other_capitals_and_signs():
     assert plain == dressed
 
 
+def test_toxicity_does_not_depend_on_the_texts_beside():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(50)]
+    texts = [" ".join([*["blockhead"] * (i % 2), *rng.choices(words, k=8)]) for i in range(200)] + ["", "one"]
+    model = toxicity.fit(texts, np.array([i % 2 for i in range(200)] + [0, 0]), [None] * 202, steps=2000)
+    score = lambda *t: [x for r in runs(pa.array(t)) for x in model.scores(r)]
+    alone = [score(t)[0] for t in texts]
+    assert score(*texts) == alone and score(*texts[::-1]) == alone[::-1]
+    assert max(alone[:200:2]) < 0.5 < min(alone[1:200:2])
+
+
 def test_quality_on_held_out_texts(labelled):
     model = quality.train(labelled, labelled.where("doc_id % 5 > 0"))
     scores = {r.doc_id: r.quality for r in quality.score(labelled, model).collect()}
