@@ -73,11 +73,10 @@ class _Words(dict):
 
 
 class Encoder:
-    """Encodes whole texts; strings of special tokens count as ordinary text."""
+    """Encodes whole texts; a special token's string in a text gives that token's id, as the library has it."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.first, self.later = _Words(self.tokenizer, ""), _Words(self.tokenizer, " ")
         self.line_end = self._whole("\n")
 

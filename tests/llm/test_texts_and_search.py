@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from greenmarket.llm import decontamination, packing, repeats, search, simhash, token_files
+from greenmarket.llm import decontamination, packing, repeats, search, simhash, token_files, tokens
 
 SCHEMA = "doc_id long, text string, Text2 string, `text2` string"
 
@@ -99,7 +99,6 @@ def test_typographic_signs_and_capitals_do_not_hide_an_item(spark):
 
 def test_stored_tokens_and_packing_are_exact(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = sorted(made_up_texts(), key=lambda r: (r[0] is not None, r[0] or 0))
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t, *_ in rows}
     token_files.write(docs, str(tmp_path / "tokens"))
@@ -122,6 +121,15 @@ def test_stored_tokens_and_packing_are_exact(spark, docs, tmp_path):
     assert len(sequences) <= before / 128 * 1.05 + 1
 
 
+def test_special_tokens_in_texts_get_their_own_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, whole = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    for text in ("end <|endoftext|> next", "<|endoftext|>", "a<|endoftext|>b, c", "a \n<|endoftext|>\nb", "a.<|endoftext|><|endoftext|>! <|endoftext|> ", "<|endoftext| >"):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids and (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_top_k_with_ties_and_unusable_vectors(spark):
     rng = random.Random(5)
     vectors = [(i, [float(rng.randint(-2, 2)) for _ in range(6)]) for i in range(120)] + [(200 + i, [1.0] * 6) for i in range(30)]
