@@ -1,7 +1,8 @@
 """Finds secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Anything long enough with a digit in it is a candidate, and so are issued keys without one.  The forest judges
-it by its length, its changes between kinds of characters, the share covered
+Candidates are issued keys, whatever is assigned to a secret's name, and
+anything else that is long enough and has a digit.  The forest judges
+each by its length, its changes between kinds of characters, the share covered
 by dictionary words, whether it or its source looks like a path, and the words
 beside it.  It learns from labelled findings.
 """
@@ -15,14 +16,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9]|AKIA[A-Z]{16})[A-Za-z0-9+/_.@-]{12,}"
 # Words that names, hosts and placeholders are made of, and words that announce a secret.
 DICTIONARY = "example|sample|test|dummy|change|user|admin|mail|name|host|local|server|file|data|image|index|page|article|version|build|http|www|com|org|net"
-ANNOUNCES = r"(token|secret|passw|pwd|api.?key|access.?key|credential|auth|private)"
+# Authors and secretaries announce none.
+ANNOUNCES = r"(token|secret(?!ar)|passw|pwd|api.?key|access.?key|credential|auth(?!or(?!i[sz]))|private)"
+KEYS = r"(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[0-9A-Za-z-]{10,}|sk-[A-Za-z0-9]{20,}|AIza[0-9A-Za-z_-]{35})"
 # Findings whose format alone settles them: issued keys and assignments to a secret's name, or addresses, numbers, dates and identifiers.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abps]-[0-9A-Za-z-]{10,}|sk-[A-Za-z0-9]{20,}|AIza[0-9A-Za-z_-]{35})$"
-ASSIGNED = ANNOUNCES + r"\S* ?[:=] ?[\"']?$"
+ISSUED = f"^{KEYS}$"
+ASSIGNING = ANNOUNCES + r"[^\s:=]{0,100}[ \t]{0,30}[:=]{1,2}>?[ \t]{0,30}[\"']?"
+ASSIGNED = ASSIGNING + "$"
 HARMLESS = r"^([0-9.+-]+|[^@]+@[^@]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}T.*|(https?|www)\S*|[a-z0-9-]+(\.[a-z0-9-]+)*\.(com|org|net|html?|png|jpg))$"
+# An assigned value reaches to its closing quote, or else to the next space.  The first condition only spares the search for a name.
+_VALUE = (r"(?<=[:=>]|[:=>\s\"'][\s\"'])(?<=(?i:" + ASSIGNING + r"))(?:(?<=\")(?!\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?=\")"
+          r"|(?<=')(?!')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')|(?![\s\"'=>])\S+?(?=[,;]?(?:\s|$)))")
+_KEY = rf"(?<![A-Za-z0-9]){KEYS}(?![A-Za-z0-9_-])"
+_SIGN = "[A-Za-z0-9+/_.@-]"
+# Other long values end where an issued key begins, so that the key is judged by itself.
+_LONG = rf"(?:(?<!{_SIGN})|\G)(?=[A-Za-z+/_.@-]*[0-9]|{KEYS})(?!{_SIGN}{{1,11}}?{_KEY}){_SIGN}{{12,}}?(?={_KEY}|(?!{_SIGN}))"
+CANDIDATE = rf"(?:(?<![A-Za-z0-9])|\G)(?:{_VALUE}|{_KEY}|{_LONG})"
 FEATURES = ["size", "changes", "digits", "capitals", "distinct", "covered", "path", "announced", "assigned"]
 
 

@@ -73,6 +73,20 @@ def test_secrets_are_blanked_and_harmless_values_stay(spark):
     assert secrets.scan(docs.where("false")).count() == 0
 
 
+def test_secrets_of_any_length_and_signs_are_blanked(spark):
+    """All keys and passwords are made up for the test."""
+    texts = {'password = "Tr0ub4dor&3" end': "Tr0ub4dor&3", "pwd: hunter": "hunter", '{"api_key": "correct horse", "x": 1}': "correct horse",
+             f"use sk-{'abcdeFGHIJ' * 2}. Then": "sk-" + "abcdeFGHIJ" * 2, f"https://ghp_{'abcdefghijkl' * 3}@github.com/a": "ghp_" + "abcdefghijkl" * 3,
+             "secret='it\\'s me'": "it\\'s me", "user_password=x;": "x", "author: John Smith": None, 'token = ""': None}
+    rng = random.Random(6)
+    known = [f"token = \"{''.join(rng.choices('0123456789abcdef', k=40))}\" and b.{i}@mail7.example.com end" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *known])), "doc_id long, text string")
+    found = {r.doc_id: r.value for r in secrets.scan(docs).where("secret").collect()}
+    out = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
+    for i, (text, value) in enumerate(texts.items()):
+        assert found.get(i) == value and out[i] == (text.replace(value, "[secret]") if value else text)
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob lee", "Hello"), (1, 3, "ann", None), (1, None, None, "?"), (2, 0, "system", "alone")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).orderBy("speaker", "position").collect()
