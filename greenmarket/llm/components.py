@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PARTS = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Node and component (its smallest node) for every node of ``edges`` (a, b).
@@ -33,9 +35,14 @@ def _smaller_first(edges: DataFrame) -> DataFrame:
 
 
 def _linked(edges: DataFrame, chosen, keep: bool = False) -> DataFrame:
-    """Replace each chosen edge a-b by one from b to the smallest neighbour of a, or a itself."""
-    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    joined = edges.join(least, "a")
+    """Replace each chosen edge a-b by one from b to the smallest neighbour of a, or a itself.
+
+    A node's edges are dealt to several parts, so one with very many spreads over tasks.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_PARTS)))
+    by_part = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    least = by_part.groupBy("a").agg(F.least(F.min("m"), F.col("a")).alias("m"))
+    joined = dealt.join(by_part.select("a", "part").join(least, "a"), ["a", "part"])
     out = joined.where(chosen).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.unionAll(least.select("a", F.col("m").alias("b"))) if keep else out
 

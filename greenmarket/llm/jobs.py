@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.llm import chat, decontamination, packing, quality, repeats, search, secrets, simhash, token_files, toxicity
+from greenmarket.llm import chat, codes, decontamination, forest, packing, quality, repeats, search, secrets, simhash, token_files, toxicity
 from greenmarket.sources.warehouse import scratch_folder
 
 
@@ -79,3 +81,23 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     return packing.pack(_read(spark, folder, "documents"), 2048)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by the share of five-word shingles in common, and the one to keep."""
+    return forest.near_duplicates(_read(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every vector, its error, and the errors summed over vectors with the same label."""
+    vectors = search.quantised(_read(spark, folder, "embeddings"), "embedding", 256, "label").checkpoint()
+    books = codes.train(vectors)
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = codes.encode(vectors, books).drop("vector").checkpoint()
+    # A label can hold a large share of the rows, so rows meet their label's sum in one of several parts.
+    parts = 32
+    sums = (coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).alias("s"))
+    dealt = coded.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).alias("c")
+    return (dealt.join(sums, (F.col("c.part") == F.col("s.part")) & F.col("c.label").eqNullSafe(F.col("s.label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantised(vectors: DataFrame, column: str, scale: float) -> DataFrame:
-    """Vec_id and vector, with each component x as floor(``scale`` * x).
+def quantised(vectors: DataFrame, column: str, scale: float, *keep: str) -> DataFrame:
+    """Vec_id and vector, with each component x as floor(``scale`` * x), and the columns ``keep``.
 
     Rows without an id, with a null vector or with a null or non-finite
     component are left out.
@@ -28,7 +28,7 @@ def quantised(vectors: DataFrame, column: str, scale: float) -> DataFrame:
     x = F.col(column).cast("array<double>")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col(column).isNotNull()).where(usable)
-            .select("vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector")))
+            .select("vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector"), *keep))
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, *, lists: int = 2, block: int = 16384) -> DataFrame:
