@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from greenmarket.functions.numeric import FACTOR, MEASURE, col_of
+from greenmarket.functions.numeric import FACTOR, MEASURE, any_infinite, col_of, exact
 
 # Text values that the landing files use for a missing value.
 NULL_TOKENS = ("NULL", "null", "N/A", "")
@@ -53,6 +53,7 @@ def category_slug(category_name: Column | str, mapping: dict[str, str] | None =
 
 
 def retention_factor(loss_rate_pct: Column | str) -> Column:
-    """Exact ``1 - loss/100`` rounded to six places; not clamped."""
-    loss = F.coalesce(col_of(loss_rate_pct).cast(MEASURE), F.lit(0).cast(MEASURE))
-    return F.round(F.lit(1) - loss / F.lit(100), 6).cast(FACTOR)
+    """``1 - loss/100`` rounded to six places, as a double; not clamped, and infinite for an infinite loss."""
+    loss = F.coalesce(exact(loss_rate_pct), F.lit(0).cast(MEASURE))
+    return (F.when(any_infinite(loss_rate_pct), 1 - col_of(loss_rate_pct) / 100)
+            .otherwise(F.round(F.lit(1) - loss / F.lit(100), 6).cast(FACTOR).cast("double")))

@@ -7,10 +7,15 @@ either side of the tie.  Measures are therefore cast to decimals before any
 arithmetic, summed exactly, rounded once (``round`` is HALF_UP on decimals)
 and only cast back to double in the final projection.  Everything stays a
 built-in expression, so it runs inside whole-stage code generation.
+
+An infinite measure has no exact value: it reads as NULL here, so a line with
+one still counts but adds nothing to sums of that measure.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -30,9 +35,20 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite(c: Column | str) -> Column:
+    """Whether a measure is an ordinary number; NULL for NULL."""
+    return F.abs(col_of(c)) < F.lit(float("inf"))
+
+
+def any_infinite(*columns: Column | str) -> Column:
+    """Whether any of the measures is infinite or not a number; NULL ones are not."""
+    tests = [F.coalesce(~finite(c), F.lit(False)) for c in columns]
+    return reduce(lambda a, b: a | b, tests)
+
+
 def exact(c: Column | str, dtype: DecimalType = MEASURE) -> Column:
-    """The exact decimal value of a double column (NULL stays NULL)."""
-    return col_of(c).cast(dtype)
+    """The exact decimal value of a double column; NULL for NULL and infinite values."""
+    return F.when(finite(c), col_of(c).cast(dtype))
 
 
 def rounded(c: Column | str, places: int) -> Column:
@@ -81,7 +97,7 @@ def scaled(c: Column | str, places: int = 6) -> Column:
     Exact for values with at most ``places`` decimals below about 9e9, which
     covers kilograms and RMB; more decimals are rounded to the nearest unit.
     """
-    return F.rint(col_of(c) * F.lit(float(10**places))).cast("long")
+    return F.when(finite(c), F.rint(col_of(c) * F.lit(float(10**places))).cast("long"))
 
 
 def unit_sum(c: Column | str, places: int = 6) -> Column:

@@ -33,7 +33,7 @@ def dim_product(products: DataFrame, loss_rates: DataFrame,
                 F.trim("category_name").alias("category_name"),
                 category_slug("category_name", slugs).alias("category_slug"),
                 "loss_rate_pct",
-                retention_factor("loss_rate_pct").cast("double").alias("retention_factor"),
+                retention_factor("loss_rate_pct").alias("retention_factor"),
             ))
 
 

@@ -8,7 +8,9 @@ joins: a line without a cost or an unknown item survives with NULLs, and a
 repeated lookup key multiplies the line, exactly as a relational join does.
 
 All money and weight arithmetic is exact (see ``functions.numeric``); the
-stored columns are doubles rounded half away from zero.
+stored columns are doubles rounded half away from zero.  A line with an
+infinite quantity, price or cost is kept, and what follows from that value is
+infinite or NaN.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from greenmarket.functions.calendar import date_key, month_start
 from greenmarket.functions.flags import has_discount, txn_sign, txn_type
-from greenmarket.functions.numeric import FACTOR, MEASURE, exact, rounded
+from greenmarket.functions.numeric import FACTOR, MEASURE, any_infinite, exact, rounded
 from greenmarket.sources.raw import valid_date_text
 
 FACT_COLUMNS = (
@@ -73,7 +75,7 @@ def dated_costs(costs: DataFrame) -> DataFrame:
 
 def gross_revenue(qty: Column, price: Column) -> Column:
     """Quantity times price, rounded to four places (unsigned: returns stay positive)."""
-    return rounded(exact(qty) * exact(price), 4)
+    return F.when(any_infinite(qty, price), qty * price).otherwise(rounded(exact(qty) * exact(price), 4))
 
 
 def line_margin(price: Column, cost: Column) -> dict[str, Column]:
@@ -82,9 +84,11 @@ def line_margin(price: Column, cost: Column) -> dict[str, Column]:
     The markup is NULL when the cost is missing or 0.
     """
     p, c = exact(price), exact(cost)
+    infinite = any_infinite(price, cost)
     return {
-        "margin_per_kg": rounded(p - F.coalesce(c, F.lit(0).cast(MEASURE)), 4),
-        "margin_pct": F.when(c > 0, rounded((p - c) / c * 100, 2)),
+        "margin_per_kg": (F.when(infinite, price - F.coalesce(cost, F.lit(0.0)))
+                          .otherwise(rounded(p - F.coalesce(c, F.lit(0).cast(MEASURE)), 4))),
+        "margin_pct": F.when(infinite & (cost > 0), (price - cost) / cost * 100).when(c > 0, rounded((p - c) / c * 100, 2)),
     }
 
 
@@ -94,8 +98,10 @@ def loss_adjustment(qty: Column, retention: Column, price: Column) -> dict[str,
     Net revenue uses the unrounded effective quantity, so it is rounded once.
     """
     q, p = exact(qty), exact(price)
-    k = F.coalesce(retention.cast(FACTOR), F.lit(1).cast(FACTOR))
-    return {"effective_qty_kg": rounded(q * k, 4), "net_revenue_rmb": rounded(q * k * p, 4)}
+    k = F.coalesce(exact(retention, FACTOR), F.lit(1).cast(FACTOR))
+    infinite, kept = any_infinite(qty, retention, price), qty * F.coalesce(retention, F.lit(1.0))
+    return {"effective_qty_kg": F.when(any_infinite(qty, retention), kept).otherwise(rounded(q * k, 4)),
+            "net_revenue_rmb": F.when(infinite, kept * price).otherwise(rounded(q * k * p, 4))}
 
 
 def join_daily_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ range shuffle, so apply it last, on the small report, never inside a job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ascending display keys of each report.
@@ -35,21 +35,32 @@ REPORT_MEASURES = {
 }
 
 
-def sort_by_keys(df: DataFrame, *keys: str) -> DataFrame:
+def by_keys(*keys: str) -> list[Column]:
     """Ascending order with NULL last."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    return [F.col(k).asc_nulls_last() for k in keys]
 
 
-def sort_by_measure(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+def by_measure(measure: str, *keys: str) -> list[Column]:
     """Descending ``measure`` with NULL first; ``keys`` ascending break ties."""
-    return df.orderBy(F.col(measure).desc_nulls_first(), *[F.col(k).asc_nulls_last() for k in keys])
+    return [F.col(measure).desc_nulls_first(), *by_keys(*keys)]
 
 
-def in_display_order(name: str, df: DataFrame) -> DataFrame:
-    """A report in the order it is read, by its name."""
+def display_order(name: str) -> list[Column]:
+    """The order in which a report is read, by its name."""
     if name in REPORT_KEYS:
-        return sort_by_keys(df, *REPORT_KEYS[name])
-    if name in REPORT_MEASURES:
-        measure, keys = REPORT_MEASURES[name]
-        return sort_by_measure(df, measure, *keys)
-    return df
+        return by_keys(*REPORT_KEYS[name])
+    measure, keys = REPORT_MEASURES[name]
+    return by_measure(measure, *keys)
+
+
+def sort_by_keys(df: DataFrame, *keys: str) -> DataFrame:
+    return df.orderBy(*by_keys(*keys))
+
+
+def sort_by_measure(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    return df.orderBy(*by_measure(measure, *keys))
+
+
+def in_display_order(name: str, df: DataFrame) -> DataFrame:
+    """A report in the order it is read; one without such an order stays as it is."""
+    return df.orderBy(*display_order(name)) if name in REPORT_KEYS or name in REPORT_MEASURES else df

@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from greenmarket.functions.calendar import fiscal_year
 from greenmarket.functions.numeric import AMOUNT, exact, rounded, share_pct
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import gross, kg, line_sums, through_products
+from greenmarket.operators.reports import gross, kg, line_sums, sales_sums, through_products
 from greenmarket.operators.windows import ordered_running_total
 
 # Class boundaries on the running revenue share, and velocity boundaries in
@@ -45,7 +45,7 @@ def product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     reduced per (item, day) before the dimension is attached, which keeps
     the distinct day count exact.
     """
-    day_items = sales_only(fact).groupBy("item_code", "sale_date").agg(*line_sums())
+    day_items = sales_sums(fact, "item_code", "sale_date")
     joined = through_products(day_items, products, *_PRODUCT_KEYS[1:])
     g = joined.groupBy(*_PRODUCT_KEYS).agg(
         F.sum("n").alias("n"), F.sum("s_gross").alias("s_gross"), F.sum("s_qty").alias("s_qty"),

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenmarket.functions.calendar import month_start
 from greenmarket.functions.numeric import unit_sum, units
 from greenmarket.operators.facts import sales_only
 
@@ -125,3 +126,14 @@ def key_integrity_report(products: DataFrame, sales: DataFrame, costs: DataFrame
     parts = [df.select(F.lit(name).alias("check_name"), F.col("failing").cast("bigint"))
              for name, df in checks.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def rows_per_month(fact: DataFrame) -> DataFrame:
+    """Rows of the fact per sale month, whatever their type."""
+    return fact.groupBy(month_start("sale_date").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def months_short(live: DataFrame, new: DataFrame) -> DataFrame:
+    """The months of ``live`` that have fewer rows, or none, in ``new`` (both from :func:`rows_per_month`)."""
+    now = new.select("month", F.col("rows").alias("new_rows"))
+    return live.join(now, "month", "left").where(F.coalesce("new_rows", F.lit(0)) < F.col("rows"))

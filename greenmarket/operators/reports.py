@@ -10,6 +10,9 @@ aggregation, so the hot item that holds a tenth of all lines never reaches a
 single task; only the small per-item rows are joined to the dimension.
 Sums are exact decimals, so joining partial sums gives the same figures as
 joining the lines.
+
+The reports that start with :func:`sales_sums` also take the stored sums per
+item and day (``operators.summary``) in place of the fact.
 """
 
 from __future__ import annotations
@@ -60,6 +63,13 @@ def _resum(*names: str) -> list[Column]:
     return [F.sum(F.col(n).cast("decimal(38,0)") if n.startswith("s_") else n).alias(n) for n in names]
 
 
+def sales_sums(source: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partial sums of sales per ``keys``, from the fact's lines or from stored sums per item and day."""
+    if "s_gross" in source.columns:
+        return source.groupBy(*keys).agg(*_resum("n", "n_disc", "s_gross", "s_qty", "s_price"))
+    return sales_only(source).groupBy(*keys).agg(*line_sums(n_disc=F.count_if(F.col("has_discount"))))
+
+
 def per_item(rows: DataFrame, keys: tuple[str, ...] = (), **extra: Column) -> DataFrame:
     """Partial sums per ``keys`` and item_code (the map-side reduction)."""
     return rows.groupBy(*keys, "item_code").agg(*line_sums(**extra))
@@ -81,16 +91,11 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
     non-empty input; the real return rate is in ``net_returns_summary``.
     Distinct days and items are counted after a reduction to (day, item).
     """
-    sales = sales_only(fact)
-    day_item = sales.groupBy("sale_date", "item_code").agg(*line_sums(
-        n_disc=F.count_if(F.col("has_discount")),
-        n_ret=F.count_if(F.col("txn_type") == "return"),
-    ))
-    t = day_item.agg(
+    t = sales_sums(fact, "sale_date", "item_code").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
         F.count_distinct("sale_date").alias("days"),
         F.count_distinct("item_code").alias("items"),
-        *_resum("s_gross", "s_qty", "s_price", "n_disc", "n_ret"),
+        *_resum("s_gross", "s_qty", "s_price", "n_disc"),
     )
     return t.select(
         F.col("n").cast("bigint").alias("total_transactions"),
@@ -101,7 +106,7 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
         ratio(price(), "n", 2).alias("avg_selling_price"),
         ratio(gross(), "days", 0).alias("avg_daily_revenue_rmb"),
         share_pct("n_disc", "n", 2).alias("discount_rate_pct"),
-        share_pct("n_ret", "n", 2).alias("return_rate_pct"),
+        share_pct(F.lit(0), "n", 2).alias("return_rate_pct"),
     )
 
 
@@ -110,9 +115,7 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
 
 def monthly_totals(fact: DataFrame) -> DataFrame:
     """Exact sums of sales per month (month = first day)."""
-    return (sales_only(fact)
-            .groupBy(month_start("sale_date").alias("month"))
-            .agg(*line_sums()))
+    return sales_sums(fact, month_start("sale_date").alias("month"))
 
 
 def period_growth(df: DataFrame, period: str, value: str, by: tuple[str, ...] = (),
@@ -174,7 +177,7 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     Grouped by name and slug, so a padded name (slug ``other``) splits from
     its category.  The share is of all joined rows, from unrounded sums.
     """
-    items = through_products(per_item(sales_only(fact)), products, "category_name", "category_slug")
+    items = through_products(sales_sums(fact, "item_code"), products, "category_name", "category_slug")
     g = items.groupBy("category_name", "category_slug").agg(
         *_resum("n", "s_gross", "s_qty", "s_price"),
         F.count_distinct("item_code").alias("items"))
@@ -236,9 +239,7 @@ def category_share_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_by_weekday(fact: DataFrame) -> DataFrame:
     """Lines, revenue, average ticket and quantity per weekday (a ticket is a line)."""
-    g = (sales_only(fact)
-         .groupBy(weekday_num("sale_date").alias("day_num"))
-         .agg(*line_sums()))
+    g = sales_sums(fact, weekday_num("sale_date").alias("day_num"))
     everything = F.sum("n").over(Window.partitionBy())
     return g.select(
         F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.col("day_num") + 1).alias("day_name"),

@@ -2,21 +2,11 @@
 
 ``Window.orderBy(...)`` with no partition key moves every row to one task.
 That is fine for a few dozen months but not for a catalogue that grows with
-the data.  ``ordered_running_total`` computes the same running sum and row
-number in three distributed steps:
-
-1. range-partition the rows on (``by``, order) so each partition holds a
-   contiguous slice of the order, and checkpoint the result so the slices
-   stay the same on every later read (a range partitioner samples its input,
-   and a recomputation could cut different slices);
-2. sum the value and count the rows of every slice, then take prefix sums of
-   those small per-slice totals;
-3. run the window inside each slice and add the totals of the earlier
-   slices.
-
-A hot ``by`` group (say, one category with a third of the products) is cut
-into several slices like any other, so no task holds more than about
-``rows / ranges`` rows.
+the data.  ``ordered_running_total`` puts each row in a band that depends on
+its own value alone, with equal steps in the value's logarithm.  The bands'
+sums are few however many rows there are, so one small window adds them up,
+and the rows themselves are added up inside their bands.  All of it is one
+lazy plan: nothing runs while it is being defined.
 """
 
 from __future__ import annotations
@@ -24,48 +14,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenmarket.sources.warehouse import checkpoint_root
+
+def band(value: Column, steps: int) -> Column:
+    """A whole number that never falls as ``value`` grows, ``steps`` for each e-fold; 0 up to a value of 0."""
+    return F.floor(F.log1p(F.greatest(value, F.lit(0)).cast("double")) * F.lit(steps)).cast("int")
 
 
 def ordered_running_total(df: DataFrame, order: list[Column], value: Column, by: tuple[str, ...] = (),
-                          ranges: int | None = None, cum_name: str = "cum", rank_name: str = "rank",
+                          steps: int = 200, cum_name: str = "cum", rank_name: str = "rank",
                           total_name: str = "total") -> DataFrame:
     """Add the running sum of ``value`` (ROWS frame, current row included), the
     1-based position and the grand total, all within ``by`` and along ``order``.
 
-    ``value`` must be exact (decimal or integral) so the sums do not depend on
-    how the rows were sliced.
+    ``order`` must begin with ``value``, largest first.  ``value`` must be exact
+    (decimal or integral) so the sums do not depend on the partitioning.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    sliced = (df.withColumn("_value", value)
-              .repartitionByRange(max(n, 1), *keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
-    per_slice = sliced.groupBy(*by, "_slice").agg(F.sum("_value").alias("_slice_sum"),
-                                                 F.count(F.lit(1)).alias("_slice_rows"))
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(*by)
-    offsets = per_slice.select(
-        *by, "_slice",
-        F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_sum_before"),
-        F.coalesce(F.sum("_slice_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.sum("_slice_sum").over(everything).alias(total_name))
-    within = Window.partitionBy(*by, "_slice").orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not by:
-        # One row per slice: a table of at most ``n`` rows, safe to broadcast.
-        offsets = F.broadcast(offsets)
+    rows = df.withColumn("_value", value).withColumn("_band", band(F.col("_value"), steps))
+    bands = rows.groupBy(*by, "_band").agg(F.sum("_value").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    higher = Window.partitionBy(*by).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    before = bands.select(
+        *[F.col(b).alias(f"_by_{b}") for b in by], F.col("_band").alias("_of"),
+        F.coalesce(F.sum("_sum").over(higher), F.lit(0)).alias("_sum_before"),
+        F.coalesce(F.sum("_rows").over(higher), F.lit(0)).alias("_rows_before"),
+        F.sum("_sum").over(Window.partitionBy(*by)).alias(total_name))
     # NULL is a group of its own, so the group columns are matched null-safely.
-    on = [sliced["_slice"] == offsets["_slice"]] + [sliced[b].eqNullSafe(offsets[b]) for b in by]
-    joined = sliced.join(offsets, on, "inner").select(sliced["*"], *[offsets[c] for c in offsets.columns
-                                                                     if c not in (*by, "_slice")])
-    return (joined
+    on = F.col("_band") == F.col("_of")
+    for b in by:
+        on = on & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    within = Window.partitionBy(*by, "_band").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.join(before, on)
             .withColumn(cum_name, F.col("_sum_before") + F.sum("_value").over(running))
             .withColumn(rank_name, (F.col("_rows_before") + F.row_number().over(within)).cast("int"))
-            .drop("_value", "_slice", "_sum_before", "_rows_before", "_slice_sum", "_slice_rows"))
+            .select(*df.columns, total_name, cum_name, rank_name))
 
 
 def share_of_total(value: Column | str, by: tuple[str, ...] = ()) -> Column:

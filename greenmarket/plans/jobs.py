@@ -14,20 +14,19 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import margins, pareto, reports
+from greenmarket.operators import margins, ordering, pareto, quality, reports, summary
 from greenmarket.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date, dim_product
 from greenmarket.operators.facts import FACT_COLUMNS, fact_sales
-from greenmarket.sources import raw
+from greenmarket.plans.views import REPORTING_VIEWS
+from greenmarket.sources import landing, raw
+from greenmarket.sources.exports import write_in_order
+from greenmarket.sources.schemas import RAW_SCHEMAS
 from greenmarket.sources.warehouse import Warehouse
 
 RAW_TABLES = ("raw_products", "raw_sales", "raw_wholesale_prices", "raw_loss_rates")
 # The time comes last so that one item's day can span several tasks.
 FACT_ORDER = ("sale_date", "item_code", "sale_time")
 
-# The five reporting views and the reports behind them.
-REPORTING_VIEWS = ("vw_monthly_revenue", "vw_revenue_by_category", "vw_sales_by_weekday", "vw_margin_trend",
-                   "vw_abc_classification")
-
 
 def load_raw_table(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
     """Validate one raw input and write ``raw.<name>`` and ``raw.<name>_quarantine``.
@@ -39,12 +38,6 @@ def load_raw_table(warehouse: Warehouse, name: str, source: DataFrame) -> DataFr
     return warehouse.write(load(source), "raw", name)
 
 
-def load_raw_folder(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
-    """Load all four raw inputs of ``folder`` into the raw layer."""
-    spark = warehouse.spark
-    return {name: load_raw_table(warehouse, name, raw.read_raw(spark, folder, name)) for name in RAW_TABLES}
-
-
 def build_dim_product(warehouse: Warehouse, products: DataFrame, loss_rates: DataFrame) -> DataFrame:
     return warehouse.write(dim_product(products, loss_rates), "analytics", "dim_product")
 
@@ -63,55 +56,63 @@ def build_fact_sales(warehouse: Warehouse, sales: DataFrame, costs: DataFrame, p
     return warehouse.write(fact_sales(sales, costs, products), "analytics", "fact_sales", sort_by=FACT_ORDER)
 
 
-def row_count(df: DataFrame, layer: str, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
+def build_star_schema(warehouse: Warehouse, sources: dict[str, DataFrame], start: str = CALENDAR_START,
+                      end: str = CALENDAR_END) -> DataFrame:
+    """From the four raw inputs to the stored raw tables, dimensions and fact.
+
+    Returns layer, table_name and rows of each of the seven tables, and the
+    rows that its load rejected (null in the analytics layer).  The counts are
+    taken while the tables are written.  Every step replaces its tables, so a
+    rerun leaves the same ones.
+    """
+    loaded = {name: load_raw_table(warehouse, name, sources[name]) for name in RAW_TABLES}
+    dim = build_dim_product(warehouse, loaded["raw_products"], loaded["raw_loss_rates"])
+    build_dim_date(warehouse, start, end)
+    build_fact_sales(warehouse, loaded["raw_sales"], loaded["raw_wholesale_prices"], dim)
+    counts = [("raw", n, warehouse.rows("raw", n), warehouse.rows("raw", f"{n}_quarantine")) for n in RAW_TABLES]
+    counts += [("analytics", n, warehouse.rows("analytics", n), None) for n in ("dim_product", "dim_date", "fact_sales")]
+    return warehouse.spark.createDataFrame(counts, "layer string, table_name string, rows bigint, rejected bigint")
 
 
 def build_warehouse(warehouse: Warehouse, folder: str, start: str = CALENDAR_START,
                     end: str = CALENDAR_END) -> DataFrame:
-    """From the four raw inputs to the star schema and the reporting views.
+    """The star schema and the reporting views from ``<folder>/<name>.parquet``; one row count per table."""
+    sources = {name: raw.read_raw(warehouse.spark, folder, name) for name in RAW_TABLES}
+    counts = build_star_schema(warehouse, sources, start, end).drop("rejected")
+    publish_reporting_views(warehouse)
+    return counts
 
-    Returns the row count of every table written (raw tables after
-    quarantine).  Every step replaces its tables, so a rerun is idempotent.
+
+def build_warehouse_from_csv(warehouse: Warehouse, folder: str, start: str = CALENDAR_START,
+                             end: str = CALENDAR_END) -> DataFrame:
+    """The same build from landing files ``<folder>/<name>/*.csv``, with the rejected rows of each load.
+
+    A malformed line in any input fails the build before that input's table
+    is replaced.
     """
-    loaded = load_raw_folder(warehouse, folder)
-    dim = build_dim_product(warehouse, loaded["raw_products"], loaded["raw_loss_rates"])
-    cal = build_dim_date(warehouse, start, end)
-    fact = build_fact_sales(warehouse, loaded["raw_sales"], loaded["raw_wholesale_prices"], dim)
+    sources = {name: landing.scan_csv(warehouse.spark, f"{folder}/{name}", RAW_SCHEMAS[name]) for name in RAW_TABLES}
+    counts = build_star_schema(warehouse, sources, start, end)
     publish_reporting_views(warehouse)
-    counts = [row_count(df, "raw", n) for n, df in loaded.items()]
-    counts += [row_count(dim, "analytics", "dim_product"), row_count(cal, "analytics", "dim_date"),
-               row_count(fact, "analytics", "fact_sales")]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def reporting_frames(spark: SparkSession) -> dict[str, DataFrame]:
-    """The five reports over the stored fact and product dimension."""
-    fact = spark.table("analytics.fact_sales")
-    dim = spark.table("analytics.dim_product")
-    return {
-        "vw_monthly_revenue": reports.monthly_revenue(fact),
-        "vw_revenue_by_category": reports.revenue_by_category(fact, dim),
-        "vw_sales_by_weekday": reports.sales_by_weekday(fact),
-        "vw_margin_trend": margins.margin_trend(fact, dim),
-        "vw_abc_classification": pareto.abc_classification(pareto.product_revenue(fact, dim)),
-    }
+    return counts
 
 
-def publish_reporting_views(warehouse: Warehouse) -> DataFrame:
-    """Register the five reporting views over the stored tables; one row count per view.
+def publish_reporting_views(warehouse: Warehouse) -> None:
+    """Store the five reporting views in the reporting layer.
 
-    The views are session views over ``analytics.fact_sales`` and
-    ``analytics.dim_product`` (they read the stored tables each time they
-    are queried).  Publishing again replaces them.
+    The catalog keeps their SQL, so any session can query them, and they follow
+    every rebuild of the tables without being defined again.  This session also
+    gets them without the layer's name.
     """
-    spark = warehouse.spark
-    for name, df in reporting_frames(spark).items():
-        df.createOrReplaceTempView(name)
-    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows")
-              for v in REPORTING_VIEWS]
-    return reduce(DataFrame.unionByName, counts)
+    sql = warehouse.spark.sql
+    sql("CREATE DATABASE IF NOT EXISTS reporting")
+    for name, text in REPORTING_VIEWS.items():
+        sql(f"CREATE OR REPLACE VIEW reporting.{name} AS {text}")
+        sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM reporting.{name}")
+
+
+def view_row_counts(spark: SparkSession) -> DataFrame:
+    """View_name and rows of each reporting view."""
+    return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS rows FROM reporting.{v}" for v in REPORTING_VIEWS))
 
 
 def refresh_fact_partitions(warehouse: Warehouse, batch: DataFrame, batch_id: str, costs: DataFrame,
@@ -125,9 +126,10 @@ def refresh_fact_partitions(warehouse: Warehouse, batch: DataFrame, batch_id: st
     split, so a month gets few files.
     """
     fact = fact_sales(batch, costs, products).withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-    folder = f"{warehouse.path('analytics', name)}/load_batch={quote(batch_id, safe='')}"
+    table = warehouse.path("analytics", name)
+    folder = f"{table}/load_batch={quote(batch_id, safe='')}"
     fact.hint("rebalance", F.col("sale_month")).write.mode("overwrite").partitionBy("sale_month").parquet(folder)
-    warehouse.register("analytics", name, partitioned=True)
+    warehouse.register("analytics", name, table, partitioned=True)
     return warehouse.table("analytics", name)
 
 
@@ -136,6 +138,64 @@ def stored_fact(warehouse: Warehouse, name: str = "fact_sales_by_month") -> Data
     return warehouse.table("analytics", name).select(*FACT_COLUMNS)
 
 
+def update_sales_summary(warehouse: Warehouse, delivery: str, sales: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
+    """Bring the stored sums per item and day up to date with one delivery of loaded sales lines.
+
+    Each delivery has its own partition.  A corrected delivery takes the place
+    of its earlier version, also on days that it no longer has sales for, and
+    a delivery that fails half way changes nothing.  Returns the summary, which
+    holds an item's day once for each delivery with sales on it; the reports
+    add these up.
+    """
+    return warehouse.replace_partition(summary.item_day_sums(fact_sales(sales, costs, products)), "analytics", "sales_by_item_day",
+                                       "delivery", delivery)
+
+
+def release_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fact_sales") -> tuple[str, int]:
+    """Write a new version of the stored fact and make it live unless sales are missing from it.
+
+    Returns ``published`` or ``rejected``, and the number of sale months that
+    have fewer rows than in the live table.  A rejected version stays on disk
+    for inspection, and readers keep seeing the live one.
+    """
+    version = warehouse.stage(fact, "analytics", name, sort_by=FACT_ORDER)
+    short = 0
+    if warehouse.exists("analytics", name):
+        new = quality.rows_per_month(warehouse.spark.read.parquet(version.path))
+        live = quality.rows_per_month(warehouse.table("analytics", name))
+        short = quality.months_short(live, new).count()
+    if not short:
+        warehouse.publish("analytics", name, version)
+    return ("rejected" if short else "published"), short
+
+
+def export_reports(fact: DataFrame, products: DataFrame, path: str) -> DataFrame:
+    """Write eight reports to ``<path>/<report>`` as CSV files in their readers' order.
+
+    Returns report, position, period and label of every line written.
+    """
+    abc = pareto.abc_classification(pareto.product_revenue(fact, products))
+    chosen = {
+        "monthly_revenue": reports.monthly_revenue(fact),
+        "revenue_by_category": reports.revenue_by_category(fact, products),
+        "sales_by_weekday": reports.sales_by_weekday(fact),
+        "margin_trend": margins.margin_trend(fact, products),
+        "price_spread": margins.price_spread(fact),
+        "abc_summary": pareto.abc_summary(abc),
+        "abc_by_category": pareto.abc_by_category(abc),
+        "products_per_category": quality.products_per_category(products),
+    }
+    lines = []
+    for name, report in chosen.items():
+        written = write_in_order(report, f"{path.rstrip('/')}/{name}", ordering.display_order(name))
+        period, label = (next((c for c in names if c in report.columns), None)
+                         for names in (("month", "month_start"), ("category_name", "day_name", "abc_class")))
+        lines.append(written.select(F.lit(name).alias("report"), "position",
+                                    (F.col(period) if period else F.lit(None)).cast("date").alias("period"),
+                                    (F.col(label) if label else F.lit(None)).cast("string").alias("label")))
+    return reduce(DataFrame.unionByName, lines)
+
+
 def ad_hoc_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run SQL over the registered tables and views; column names come back lower-cased."""
     df = spark.sql(text)

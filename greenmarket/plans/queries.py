@@ -16,7 +16,7 @@ from greenmarket.operators import (approx, baskets, coverage, demand, insights,
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
 from greenmarket.sources import raw
-from greenmarket.sources.warehouse import Warehouse
+from greenmarket.sources.warehouse import Warehouse, scratch_folder
 
 # --- loads and validation ------------------------------------------------------
 
@@ -84,7 +84,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 def publish_reporting_views(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark)
     jobs.build_warehouse(wh, folder)
-    return jobs.publish_reporting_views(wh)
+    return jobs.view_row_counts(spark)
 
 
 def calendar_day_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +95,14 @@ def days_per_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
     return quality.days_per_fiscal_year(RetailInputs(spark, folder).dim_date)
 
 
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact once, then write eight reports from it in their readers' order."""
+    i, wh = RetailInputs(spark, folder), Warehouse(spark)
+    products = jobs.build_dim_product(wh, i.products, i.loss_rates)
+    fact = jobs.build_fact_sales(wh, i.sales, i.costs, products)
+    return jobs.export_reports(fact, products, scratch_folder(spark, "reports"))
+
+
 def product_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_counts(RetailInputs(spark, folder).dim_product)
 

@@ -1,14 +1,17 @@
-"""Comma-separated landing files of sales lines.
+"""Comma-separated landing files of the raw inputs.
 
 Files have one header line whose names differ from the columns, so fields
 are bound by position.  Double quotes enclose fields that hold a comma, a
-quote (doubled inside) or significant edge spaces; spaces outside quotes
-are removed.  ``NULL``, ``null``, ``N/A`` and the empty field mean NULL.
+quote (doubled inside), a line break or significant edge spaces; spaces
+outside quotes are removed.  ``NULL``, ``null``, ``N/A`` and the empty field mean NULL.
 
 Every field is read as text first and then cast; a number that does not
 parse fails the scan with an error naming the column, whatever the
 session's ANSI setting.  ``FAILFAST`` fails it on a line with the wrong
 number of fields.
+
+A quoted field can span lines, so a file cannot be cut at its line breaks: one
+task reads one file.  Large inputs should land as many files.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def csv_options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
         "enforceSchema": "true",
-        "multiLine": "false",
+        "multiLine": "true",
     }
 
 

@@ -55,7 +55,7 @@ def test_warehouse_build_reruns_to_the_same_tables(spark, data_dir, scratch):
     first = as_multiset(jobs.build_warehouse(wh, f"{data_dir}/sf0.001"))
     second = as_multiset(jobs.build_warehouse(wh, f"{data_dir}/sf0.001"))
     assert first == second and len(first) == 7
-    views = {r.view_name: r.rows for r in jobs.publish_reporting_views(wh).collect()}
+    views = {r.view_name: r.rows for r in jobs.view_row_counts(spark).collect()}
     assert set(views) == set(jobs.REPORTING_VIEWS)
     assert spark.table("vw_monthly_revenue").count() == views["vw_monthly_revenue"]
 

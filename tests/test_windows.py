@@ -1,4 +1,4 @@
-"""The sliced running total against a brute-force running total."""
+"""The banded running total against a brute-force running total."""
 
 from __future__ import annotations
 
@@ -27,17 +27,17 @@ def brute_force(rows, by_group):
     return out
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 7])
+@pytest.mark.parametrize("steps", [1, 3, 200])
 @pytest.mark.parametrize("by_group", [False, True])
-def test_matches_brute_force(spark, ranges, by_group):
-    rng = random.Random(ranges * 10 + by_group)
+def test_matches_brute_force(spark, steps, by_group):
+    rng = random.Random(steps * 10 + by_group)
     # Made-up rows: a hot group with most rows, a NULL group, many tied values.
     rows = [(rng.choice(["hot"] * 6 + ["cold", None]), key, Decimal(rng.randint(0, 30)) / 4)
             for key in range(400)]
     df = spark.createDataFrame(rows, "grp string, key int, value decimal(10,2)")
     order = [F.col("value").desc(), F.col("key").asc()]
     by = ("grp",) if by_group else ()
-    got = ordered_running_total(df, order, F.col("value"), by=by, ranges=ranges).collect()
+    got = ordered_running_total(df, order, F.col("value"), by=by, steps=steps).collect()
     expected = brute_force(rows, by_group)
     assert len(got) == len(rows)
     for r in got:
@@ -46,4 +46,4 @@ def test_matches_brute_force(spark, ranges, by_group):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "grp string, key int, value decimal(10,2)")
-    assert ordered_running_total(df, [F.col("value").desc()], F.col("value"), ranges=4).count() == 0
+    assert ordered_running_total(df, [F.col("value").desc()], F.col("value"), steps=4).count() == 0
