@@ -145,6 +145,6 @@ def without_contaminated(docs: DataFrame, items: DataFrame, *, words: int = 5, s
                     keep[run.first_row + t] = False
             return pa.array(keep)
 
-        flagged = append_column(docs, "_clean", "boolean", clean)
-        docs = flagged.where("_clean").drop("_clean")
+        names = [c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
+        docs = append_column(docs.toDF(*names), "clean", "boolean", clean).where("clean").select(*names).toDF(*docs.columns)
     return docs

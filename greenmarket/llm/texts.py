@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit hashes, computed for many texts at once.
 
-Texts stay in Arrow's buffers: a column is cut into runs of whole texts of a
-few megabytes, and NumPy finds and hashes the words of a run together, so
+Texts stay in Arrow's buffers: a column is cut into runs of whole texts of half
+a megabyte, and NumPy finds and hashes the words of a run together, so
 memory depends on the run and not on the number of rows.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -62,7 +62,7 @@ class Slices:
     """Hashes of any slices of a byte array, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        self.up, self.down = _powers(1 << max(21, len(data).bit_length()))
+        self.up, self.down = _powers(1 << max(19, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[:len(data)], out=self.sums[1:])
 

@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_CACHE = 500_000
+# Words remembered at a time; with their ids and the last filling they take up to about 80 MB.
+_CACHE = 150_000
 _TWO_SPACES = re.compile(r"\s\s")
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 

@@ -192,3 +192,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for lang, value in model.thresholds.items():
             cutoff = F.when(F.col("lang") == lang, value).otherwise(cutoff)
     return out.withColumn("toxic", F.col("toxicity") >= cutoff)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows below their language's threshold, with all their columns, whatever their names."""
+    names = [c if c in ("text", "lang") else f"c{i}" for i, c in enumerate(docs.columns)]
+    return score(docs.toDF(*names), model).where("not toxic").select(*names).toDF(*docs.columns)

@@ -87,6 +87,25 @@ def test_secrets_of_any_length_and_signs_are_blanked(spark):
         assert found.get(i) == value and out[i] == (text.replace(value, "[secret]") if value else text)
 
 
+def test_secrets_are_told_from_harmless_values_without_a_model(spark):
+    """A corpus without any issued key or labelled finding; the passwords are made up for the test."""
+    harmless = ["write to bob.12@mail.example.com or open article2021-05.html", "Her password: unknown to all", "call 0049-30-1234567890 now"]
+    assigned = {'password = "84629173"': 'password = "[secret]"', "secret = https://hooks.example.com/x9f8a7b6c5": "secret = [secret]"}
+    for texts, expected in ((harmless, harmless), ([*assigned, *harmless], [*assigned.values(), *harmless])):
+        docs = spark.createDataFrame([(i, t, 1, "x", None) for i, t in enumerate(texts)], "doc_id long, text string, _id int, _secrets string, value string")
+        out = secrets.redacted(docs)
+        assert out.columns == docs.columns
+        assert [tuple(r) for r in out.orderBy("doc_id").collect()] == [(i, t, 1, "x", None) for i, t in enumerate(expected)]
+
+
+def test_speakers_never_share_a_name(spark):
+    turns = [(1, 0, "bob lee", "a"), (1, 1, "bob_lee", "b"), (1, 2, None, "c"), (1, 3, "unknown", "d"), (1, 4, "eve", "e")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).where("speaker in ('eve', 'unknown')").collect()
+    heads = {(r.speaker, r.turn): r.text.split("\n")[0] for r in rows}
+    assert len({heads["eve", t] for t in range(5)}) == 5
+    assert heads["unknown", 3] == "<|start|>assistant" and heads["unknown", 2].startswith("<|start|>user")
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob lee", "Hello"), (1, 3, "ann", None), (1, None, None, "?"), (2, 0, "system", "alone")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).orderBy("speaker", "position").collect()
