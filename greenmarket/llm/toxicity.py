@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenmarket.llm.samples import labelled_texts
+from greenmarket.llm.samples import fitted
 from greenmarket.llm.texts import Run, Slices, append_column, lower, runs, spans
 
 BUCKETS = 1 << 15
@@ -48,12 +48,13 @@ class ToxicityModel:
         after = (bounds[1:, None] - np.arange(1, PAD + 1)).ravel()
         filled = np.diff(bounds) > PAD
         per_width = self.responses.shape[1] // sum(WIDTHS)
-        response = self.responses[words[:, 0]] + self.responses[words[:, 1]]
+        starts = len(words) - PAD
         pooled, at = [], 0
         for width in WIDTHS:
-            total = response[:len(words) - PAD, at:at + per_width].copy()
-            for k in range(1, width):
-                total += response[k:len(words) - PAD + k, at + k * per_width:at + (k + 1) * per_width]
+            total = np.zeros((starts, per_width), np.float32)
+            for k in range(width):
+                part = self.responses[:, at + k * per_width:at + (k + 1) * per_width]
+                total += part[words[k:starts + k, 0]] + part[words[k:starts + k, 1]]
             total[after] = -np.inf
             pooled.append(np.where(filled[:, None], np.maximum.reduceat(total, bounds[:-1], axis=0), 0))
             at += width * per_width
@@ -168,8 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, *, per_class: int = 3000, max_char
     ``labels`` holds doc_id and toxic.  Without labels of both kinds every
     text scores alike.
     """
-    sample = labelled_texts(docs, labels, "toxic", per_class, max_chars)
-    return fit(sample.text.tolist(), sample.y.to_numpy(), sample.lang.tolist())
+    return fitted(lambda sample: fit(sample.text.tolist(), sample.y.to_numpy(), sample.lang.tolist()), docs, labels, "toxic", per_class, max_chars)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
