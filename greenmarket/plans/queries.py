@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import (approx, baskets, coverage, demand, insights, margins, pareto, purchasing, quality, reports,
+from greenmarket.operators import (approx, availability, baskets, coverage, demand, insights, margins, pareto, purchasing, quality, reports,
                                    returns, segmentation)
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
@@ -413,3 +413,12 @@ def sales_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     i = RetailInputs(spark, folder)
     return coverage.calendar_coverage(i.fact, i.dim_date)
+
+
+def probable_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    return availability.probable_stockouts(RetailInputs(spark, folder).sales)
+
+
+def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    i = RetailInputs(spark, folder)
+    return availability.category_price_index(i.fact, i.dim_product)
