@@ -6,7 +6,8 @@ each partition has its own signature length: one more than the shingles that
 an item of that size may miss.  A signature is the item's shingles with the
 smallest hashes, so any document that contains the item holds at least one
 of them, however long the document is.  Candidates found that way are then
-checked on all shingles.
+checked on all shingles.  An item with too few words for a shingle is one shingle
+of its own length, and documents are also cut into shingles of that length.
 """
 
 from __future__ import annotations
@@ -27,22 +28,25 @@ from greenmarket.llm.texts import Run, Slices, append_column, lower, runs, shing
 _SIEVE_BITS = 22
 
 
-def text_shingles(run: Run, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed shingles of a run's texts, without regard to case and punctuation."""
+def _words(run: Run) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words of a run's texts, without regard to case and punctuation."""
     run = lower(run)
     starts, stops, bounds = spans(run, letters_only=True)
-    return shingles(Slices(run.data).hash(starts, stops), bounds, words)
+    return Slices(run.data).hash(starts, stops), bounds
 
 
-def _row_shingles(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
+def _item_shingles(column: pa.Array, words: int, shortest: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Row, words in a shingle and distinct shingles of each item."""
     for run in runs(column):
-        hashes, bounds = text_shingles(run, words)
+        hashes, bounds = _words(run)
         for i in range(len(run)):
-            yield run.first_row + i, np.unique(hashes[bounds[i]:bounds[i + 1]])
+            own = hashes[bounds[i]:bounds[i + 1]]
+            width = len(own) if shortest <= len(own) < words else words
+            yield run.first_row + i, width, np.unique(shingles(own, np.array([0, len(own)]), width)[0])
 
 
 class ItemIndex:
-    """Signatures and shingles of a block of benchmark items."""
+    """Signatures and shingles of benchmark items with equally long shingles."""
 
     def __init__(self, items: pd.DataFrame, share: float):
         self.shingles = [np.frombuffer(s, np.uint64) for s in items.shingles]
@@ -82,32 +86,44 @@ class ItemIndex:
                 yield int(t), int(i), float(held)
 
 
-def _indexes(items: DataFrame, words: int, share: float, block_mb: int) -> Iterator[Broadcast]:
+def _found(texts: pa.Array, indexes: dict[int, ItemIndex]) -> Iterator[tuple[int, object, float]]:
+    """Row, item_id and containment of each match, with one index for each length of shingle."""
+    for run in runs(texts):
+        hashes, bounds = _words(run)
+        for width, index in indexes.items():
+            for text, item, held in index.matches(*shingles(hashes, bounds, width)):
+                yield run.first_row + text, index.item_id[item], held
+
+
+def _indexes(items: DataFrame, words: int, shortest: int, share: float, block_mb: int) -> Iterator[Broadcast]:
     """Item indexes of about ``block_mb`` megabytes each, which together hold all items."""
     kind = items.schema["item_id"].dataType.simpleString()
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(i, s.tobytes()) for i, s in _row_shingles(b.column(1), words) if len(s)]
-            yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array([i for i, _ in rows], pa.int64())),
-                                              pa.array([s for _, s in rows], pa.binary())], names=["item_id", "shingles"])
+            rows = [(i, w, s.tobytes()) for i, w, s in _item_shingles(b.column(1), words, shortest) if len(s)]
+            at, width, held = zip(*rows) if rows else ((),) * 3
+            yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at, pa.int64())), pa.array(width, pa.int32()),
+                                              pa.array(held, pa.binary())], names=["item_id", "width", "shingles"])
 
     known = items.select("item_id", "text").where("item_id is not null")
-    sets = known.mapInArrow(prepared, f"item_id {kind}, shingles binary").distinct().checkpoint()
+    sets = known.mapInArrow(prepared, f"item_id {kind}, width int, shingles binary").distinct().checkpoint()
     size = sets.agg(F.sum(F.length("shingles") + 64)).first()[0] or 0
     blocks = max(1, -(-size // (block_mb << 20)))
     for k in range(blocks):
         block = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == k).toPandas()
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex(block, share))
+        yield items.sparkSession.sparkContext.broadcast({int(w): ItemIndex(rows, share) for w, rows in block.groupby("width")})
 
 
-def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, share: float = 0.8,
+def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, shortest: int = 3, share: float = 0.8,
                     block_mb: int = 16) -> DataFrame:
     """Doc_id, item_id and containment of every benchmark item found in a document.
 
     ``docs`` holds doc_id and text, ``items`` holds item_id and text.  Words
-    are runs of letters and digits in lower case; an item of fewer than
-    ``words`` words is one shingle and matches only texts of the same words.
+    are runs of letters and digits in lower case.  An item of fewer than
+    ``words`` words must occur as a whole.  One of fewer than ``shortest``
+    words, such as a bare "yes", says nothing where it occurs in a longer text,
+    so it matches only texts of the same words.
     Null and empty texts match nothing, and items without an id take no part.
     A document or item that is listed twice gives its matches once.
 
@@ -117,12 +133,11 @@ def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, share:
     kind = items.schema["item_id"].dataType
     schema = f"array<struct<item_id: {kind.simpleString()}, containment: double>>"
     found = None
-    for index in _indexes(items, words, share, block_mb):
+    for index in _indexes(items, words, shortest, share, block_mb):
         def searched(texts: pa.Array, index=index) -> pa.Array:
             held = [[] for _ in range(len(texts))]
-            for run in runs(texts):
-                for t, i, c in index.value.matches(*text_shingles(run, words)):
-                    held[run.first_row + t].append({"item_id": index.value.item_id[i], "containment": c})
+            for row, item, share_held in _found(texts, index.value):
+                held[row].append({"item_id": item, "containment": share_held})
             return pa.array(held, pa.list_(pa.struct([("item_id", to_arrow_type(kind)), ("containment", pa.float64())])))
 
         part = append_column(docs.select("doc_id", "text"), "held", schema, searched)
@@ -131,18 +146,17 @@ def contained_items(docs: DataFrame, items: DataFrame, *, words: int = 5, share:
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, *, words: int = 5, share: float = 0.8,
+def without_contaminated(docs: DataFrame, items: DataFrame, *, words: int = 5, shortest: int = 3, share: float = 0.8,
                          block_mb: int = 16) -> DataFrame:
     """The rows whose text contains no benchmark item, with their columns as they were.
 
     Matching and blocks are those of :func:`contained_items`.
     """
-    for index in _indexes(items, words, share, block_mb):
+    for index in _indexes(items, words, shortest, share, block_mb):
         def clean(texts: pa.Array, index=index) -> pa.Array:
             keep = np.ones(len(texts), bool)
-            for run in runs(texts):
-                for t, _, _ in index.value.matches(*text_shingles(run, words)):
-                    keep[run.first_row + t] = False
+            for row, _, _ in _found(texts, index.value):
+                keep[row] = False
             return pa.array(keep)
 
         names = [c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
