@@ -13,11 +13,15 @@ block of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_TILE_SCORES = 4 << 20
+
 
 def quantised(vectors: DataFrame, column: str, scale: float, *keep: str) -> DataFrame:
     """Vec_id and vector, with each component x as floor(``scale`` * x), and the columns ``keep``.
@@ -61,14 +65,14 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, *, lists: int = 2, bl
                 .join(kept.select("vec_id", F.col("vector").alias("b")), "vec_id").select("q", "vec_id", product.alias("score")))
 
     def best_of_list(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        scores = _products(left, right)
-        n = min(k + 1, scores.shape[1])
-        best = np.argpartition(scores, scores.shape[1] - n, axis=1)[:, -n:] if n else np.zeros((len(left), 0), int)
-        return pd.DataFrame({"q": np.repeat(left.q.to_numpy(), n), "vec_id": right.vec_id.to_numpy()[best.ravel()]})
+        n = min(k + 1, len(right))
+        best = [np.argpartition(scores, len(right) - n, axis=1)[:, -n:].ravel() for _, scores in _products(left, right)]
+        return _pairs(left, right, [np.repeat(np.arange(len(left) if n else 0), n)], best)
 
     def above_share(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        at, row = np.nonzero(_products(left, right) >= left.cutoff.to_numpy()[:, None] / lists)
-        return pd.DataFrame({"q": left.q.to_numpy()[at], "vec_id": right.vec_id.to_numpy()[row]})
+        share = left.cutoff.to_numpy()[:, None] / lists if len(left) else None
+        reached = [(first, *np.nonzero(scores >= share[first:first + len(scores)])) for first, scores in _products(left, right)]
+        return _pairs(left, right, [first + at for first, at, _ in reached], [row for _, _, row in reached])
 
     place = Window.partitionBy("q").orderBy(F.desc("score"), "vec_id")
     first = resolved(many.groupBy(*group).cogroup(one.groupBy(*group)).applyInPandas(best_of_list, "q bigint, vec_id bigint"))
@@ -89,11 +93,22 @@ def _blocks(df: DataFrame, key: str, own: str, owns: int, other: str, others: in
                      F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
 
-def _products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """Inner products, exact: in doubles while these hold every sum, else in 64-bit integers."""
+def _products(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """First query and inner products of some queries at a time, about 32 MB of scores.
+
+    They are exact: in doubles while these hold every sum, else in 64-bit integers.
+    """
     if left.empty or right.empty:
-        return np.zeros((len(left), len(right)))
+        return
     a, b = np.stack(left.x), np.stack(right.x)
     if a.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2 ** 53:
         a, b = a.astype(np.float64), b.astype(np.float64)
-    return a @ b.T
+    step = max(1, _TILE_SCORES // len(b))
+    for first in range(0, len(a), step):
+        yield first, a[first:first + step] @ b.T
+
+
+def _pairs(left: pd.DataFrame, right: pd.DataFrame, queries: list[np.ndarray], rows: list[np.ndarray]) -> pd.DataFrame:
+    """Q and vec_id of the pairs at these places of the two blocks."""
+    at, row = (np.concatenate([np.zeros(0, np.int64), *places]) for places in (queries, rows))
+    return pd.DataFrame({"q": left.q.to_numpy()[at], "vec_id": right.vec_id.to_numpy()[row]})
