@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -88,6 +89,14 @@ def test_benchmark_items_inside_long_texts(spark, docs):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 2
 
 
+def test_benchmark_items_too_short_for_a_shingle(spark):
+    texts = ["it rained, and Seven Blue Lanterns! burned on", "seven blue", "yes", "he said yes", "seven lanterns blue", None]
+    items = [(1, "seven blue lanterns"), (2, "yes"), (3, "and seven blue lanterns"), (4, "blue seven lanterns")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contained_items(table, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1.0), (0, 3, 1.0), (2, 2, 1.0)]
+
+
 def test_typographic_signs_and_capitals_do_not_hide_an_item(spark):
     words = "вода течёт под старым мостом и где the river λόγος turns été slowly past seven mills".split()
     texts = [" ".join(words), " ".join(words).upper(), "\u00a0".join(words), " ".join(f"\u201c{w}\u201d" for w in words), "\u2014".join(words), " ".join(words[:7])]
@@ -144,6 +153,14 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     assert got == sorted(want)
 
 
+def test_scores_are_made_a_few_queries_at_a_time(monkeypatch):
+    monkeypatch.setattr(search, "_TILE_SCORES", 30)
+    left, right = (pd.DataFrame({"x": [[i * s, i % 3, 1] for i in range(n)]}) for n, s in ((17, 2), (9, 5)))
+    tiles = list(search._products(left, right))
+    assert [first for first, _ in tiles] == list(range(0, 17, 3))
+    assert (np.concatenate([scores for _, scores in tiles]) == np.stack(left.x) @ np.stack(right.x).T).all()
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.removed(none).count() == simhash.near_duplicates(none).count() == packing.pack(none).count() == 0
