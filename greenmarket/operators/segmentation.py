@@ -21,12 +21,13 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenmarket.functions.numeric import mean_half_even, ratio, rounded, unit_sum
 from greenmarket.operators.facts import sales_only
 from greenmarket.operators.reports import gross, kg, line_sums, price, through_products
+from greenmarket.sources.warehouse import stored_once
 
 FEATURES = ("avg_price", "total_volume", "total_revenue", "active_days")
 KEYS = ("item_code", "item_name", "category_name")
@@ -57,8 +58,10 @@ def standardized_features(features: DataFrame) -> DataFrame:
 
     The means and population deviations come from one global aggregation
     whose single row is read back; a constant feature gets z = 0.  The
-    unscaled features are kept beside the z-scores.
+    unscaled features are kept beside the z-scores.  The features are stored
+    first, so the fact is read once for both steps.
     """
+    features = stored_once(features)
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES}
     stats = features.agg(*[F.avg(x).alias(f"m_{c}") for c, x in filled.items()],
                          *[F.stddev_pop(x).alias(f"s_{c}") for c, x in filled.items()]).first()
@@ -82,6 +85,33 @@ class Clustering:
     runs: list[tuple[int, float]] = field(default_factory=list)
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    """Squared distance ``d`` to the nearest centre and its number ``i``; ties go to the lower number."""
+    def distance(centre: list[float]) -> Column:
+        return sum(((F.col(f"z_{c}") - F.lit(x)) * (F.col(f"z_{c}") - F.lit(x)) for c, x in zip(FEATURES, centre)), F.lit(0.0))
+
+    return F.array_min(F.array(*[F.struct(distance(c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]))
+
+
+def settled_centres(points: DataFrame, centres: list[list[float]]) -> tuple[list[list[float]], float]:
+    """Move k-means centres to their points' means until they rest; returns them and the sum of squares.
+
+    Each step is one aggregation that reads back a row per centre.  It ends
+    when no point changes its centre or the sum of squares stops falling, so it
+    always ends.  A centre without points stays where it is.
+    """
+    before, cost = None, float("inf")
+    while True:
+        moved = F.lit(1) if before is None else (_nearest(before).i != F.col("near.i")).cast("int")
+        rows = (points.withColumn("near", _nearest(centres)).groupBy("near.i")
+                .agg(F.sum("near.d").alias("cost"), F.sum(moved).alias("moved"), *[F.avg(f"z_{c}").alias(c) for c in FEATURES]).collect())
+        now = sum(r.cost for r in rows)
+        if not any(r.moved for r in rows) or now >= cost:
+            return centres, now
+        means = {r.i: [r[c] for c in FEATURES] for r in rows}
+        before, cost, centres = centres, now, [means.get(i, c) for i, c in enumerate(centres)]
+
+
 def _rename_by_centroid(means: list[dict]) -> dict[int, int]:
     """Map k-means cluster ids to segment numbers by the centroid rule."""
     rest = list(means)
@@ -109,8 +139,8 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
     they are cached, so the seeded fits see the same rows in the same places
     on every run and give the same answer.  Iterations run until the centres
     stop moving (``tol = 0``), so every product ends nearest to its own
-    cluster's mean.  A best fit that was still moving after ``max_iter``
-    iterations is an error.  The starts are independent, so they are submitted from
+    cluster's mean.  A fit that is still moving after ``max_iter`` iterations
+    goes on from its last centres.  The starts are independent, so they are submitted from
     a few driver threads at once, as MLlib's own model selection does; each
     fit is a sequence of small Spark jobs, and running them side by side
     keeps the executors busy.
@@ -133,15 +163,16 @@ def product_clusters(features: DataFrame, k: int = 4, seed: int = 42, starts: in
     def fit(s: int):
         model = KMeans(k=k_eff, seed=s, maxIter=max_iter, tol=0.0, featuresCol="features",
                        predictionCol="kmeans_cluster").fit(vectors)
-        return s, float(model.summary.trainingCost), model
+        centres, cost = [c.tolist() for c in model.clusterCenters()], float(model.summary.trainingCost)
+        if model.summary.numIter >= max_iter:
+            centres, cost = settled_centres(vectors, centres)
+        return s, cost, centres
 
     with ThreadPoolExecutor(max_workers=max(1, min(starts, parallel_fits))) as pool:
         fitted = list(pool.map(fit, [seed + i for i in range(starts)]))
     runs = [(s, cost) for s, cost, _ in fitted]
     best_seed, best_cost, best = min(fitted, key=lambda f: (f[1], f[0]))
-    if best.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not converge within {max_iter} iterations; allow more with max_iter")
-    assigned = best.transform(vectors)
+    assigned = vectors.withColumn("kmeans_cluster", _nearest(best).i)
     # At most k rows come back: one mean vector per cluster.
     means = [r.asDict() for r in assigned.groupBy(F.col("kmeans_cluster").alias("cluster"))
              .agg(*[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in FEATURES])

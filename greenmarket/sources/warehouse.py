@@ -44,6 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and kept in the checkpoint folder for every later use."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/greenmarket/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -67,6 +67,21 @@ def test_every_product_is_nearest_its_own_cluster_mean(spark):
     assert np.all(own <= dist.min(axis=1) + 1e-12)
 
 
+def test_a_fit_cut_short_goes_on_to_the_same_quality(spark):
+    rng = random.Random(11)
+    rows = [(i, f"item {i}", "Test", *(round(rng.uniform(1, 100), 2) for _ in range(3)), rng.randint(1, 900)) for i in range(300)]
+    features = spark.createDataFrame(rows, planted(spark).schema)
+    short = product_clusters(features, max_iter=1, starts=2)
+    z = standardized_features(features).toPandas()
+    z["cluster"] = z["item_code"].map({r.item_code: r.cluster for r in short.products.collect()})
+    points = z[[f"z_{c}" for c in FEATURES]].to_numpy()
+    means = np.stack([points[z["cluster"] == c].mean(axis=0) for c in range(4)])
+    dist = ((points[:, None, :] - means[None]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(z)), z["cluster"]]
+    assert np.all(own <= dist.min(axis=1) + 1e-9)
+    assert abs(own.sum() - short.wcss) < 1e-6
+
+
 def test_clustering_is_repeatable(spark):
     features = planted(spark)
     first = {r.item_code: r.cluster for r in product_clusters(features).products.collect()}
