@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import (approx, availability, baskets, coverage, demand, insights, margins, pareto, purchasing, quality, reports,
+from greenmarket.operators import (approx, availability, backtests, baskets, coverage, demand, insights, margins, pareto, purchasing, quality, reports,
                                    returns, segmentation)
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
@@ -405,6 +405,10 @@ def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.replenishment_plan(i.sales, i.loss_rates)
 
 
+def item_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtests.item_forecast_backtest(RetailInputs(spark, folder).sales)
+
+
 def sales_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = RetailInputs(spark, folder)
     return coverage.sales_line_reconciliation(i.raw("raw_sales"), i.products, i.fact)
