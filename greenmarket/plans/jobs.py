@@ -8,13 +8,14 @@ tables, which also cuts the lineage of everything computed before.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenmarket.operators import margins, ordering, pareto, quality, reports, summary
+from greenmarket.operators import history, margins, ordering, pareto, quality, reports, summary
 from greenmarket.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date, dim_product
 from greenmarket.operators.facts import FACT_COLUMNS, fact_sales
 from greenmarket.plans.views import REPORTING_VIEWS
@@ -169,6 +170,25 @@ def release_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fact_sales"
     return ("rejected" if short else "published"), short
 
 
+def update_product_history(warehouse: Warehouse, products: DataFrame, day: date, name: str = "product_history") -> DataFrame:
+    """Bring the stored catalog history up to date with the loaded catalog that applies from ``day`` on.
+
+    Applying a catalog again changes nothing, whether or not later ones have
+    been applied since.  The latest catalog can be corrected by applying it
+    anew; a different catalog for an earlier day is an error.
+    """
+    catalog = history.catalog_rows(products)
+    if warehouse.exists("analytics", name):
+        stored = warehouse.table("analytics", name)
+        if history.changed_after(stored, day):
+            if not history.lists(stored, catalog, day):
+                raise ValueError(f"{name} already holds catalogs later than {day}")
+            return stored
+    else:
+        stored = warehouse.spark.createDataFrame([], history.HISTORY_SCHEMA)
+    return warehouse.write(history.with_catalog(stored, catalog, day), "analytics", name)
+
+
 def export_reports(fact: DataFrame, products: DataFrame, path: str) -> DataFrame:
     """Write eight reports to ``<path>/<report>`` as CSV files in their readers' order.
 
