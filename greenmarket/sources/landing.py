@@ -10,8 +10,9 @@ parse fails the scan with an error naming the column, whatever the
 session's ANSI setting.  ``FAILFAST`` fails it on a line with the wrong
 number of fields.
 
-A quoted field can span lines, so a file cannot be cut at its line breaks: one
-task reads one file.  Large inputs should land as many files.
+A quoted field can span lines.  Files are therefore looked through first: those
+in which every line is a whole record are split between tasks, however large
+they are, and only a file with a record over several lines is read by one task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,13 @@ from greenmarket.functions.flags import NULL_TOKENS, null_tokens
 from greenmarket.sources.schemas import RAW_SALES
 
 
-def csv_options() -> dict[str, str]:
+# A line that, read from its start as a record, ends inside a quoted field.
+_OPEN_QUOTE = r'^(?:\s*+(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+),)*+\s*+"[^"]*+(?:""[^"]*+)*+\z'
+# A carriage return that ends no line, or a line of spaces only: readers of single lines see these differently.
+_UNEVEN = r"\r(?!\z)|^[^\S\r]+\r?\z"
+
+
+def csv_options(whole_files: bool = True) -> dict[str, str]:
     return {
         "header": "true",
         "mode": "FAILFAST",
@@ -33,15 +40,29 @@ def csv_options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "true",
         "ignoreTrailingWhiteSpace": "true",
         "enforceSchema": "true",
-        "multiLine": "true",
+        "multiLine": str(whole_files).lower(),
     }
 
 
+def files_to_read_whole(spark: SparkSession, path: str) -> list[str]:
+    """Landing files that cannot be cut at their line breaks, found in one pass over their lines."""
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    text = F.col("value")
+    return [r.file for r in lines.where((text.contains('"') & text.rlike(_OPEN_QUOTE)) | text.rlike(_UNEVEN)).select("file").distinct().collect()]
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType = RAW_SALES,
              tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Read landing files at ``path`` into ``schema`` (bound by position)."""
+    """Read landing files at ``path`` into ``schema`` (bound by position).
+
+    Runs one job at once, to see which files can be split.
+    """
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    text = spark.read.schema(as_text).options(**csv_options()).csv(path)
+    whole, file = files_to_read_whole(spark, path), F.col("_metadata.file_path")
+    text = spark.read.schema(as_text).options(**csv_options(whole_files=False)).csv(path)
+    if whole:
+        in_one = spark.read.schema(as_text).options(**csv_options()).csv(path)
+        text = text.where(~file.isin(whole)).unionByName(in_one.where(file.isin(whole)))
     return text.select(*[_typed(f, tokens).alias(f.name) for f in schema.fields])
 
 

@@ -105,3 +105,22 @@ def test_date_and_time_checks_at_their_boundaries(spark):
     rows = df.select("s", raw.valid_date_text(F.col("s")).alias("d"), raw.valid_time_text(F.col("s")).alias("t"))
     for r in rows.collect():
         assert (r.d, r.t) == (r.s in VALID_DATES, r.s in VALID_TIMES), r.s
+
+
+def test_a_large_landing_file_is_split_and_broken_records_stay_whole(spark, scratch):
+    header = CSV_TEXT.splitlines()[0]
+    # Made-up lines; the last file has a line break inside a quoted field and a quote inside an unquoted one.
+    lines = "".join(f'2021-01-02,09:15:07,{i},1.5,2.0,"a, ""b""",No\n' for i in range(2000))
+    write_text(f"{scratch}/one.csv", f"{header}\n{lines}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = scan_sales_csv(spark, f"{scratch}/one.csv")
+        assert got.rdd.getNumPartitions() > 3
+        assert sorted(r.item_code for r in got.collect()) == list(range(2000))
+        write_text(f"{scratch}/two.csv", f'{header}\n2021-01-02,09:15:07,5000,1.5,2.0,"a\nb",5" w\n')
+        both = scan_sales_csv(spark, scratch)
+        assert both.count() == 2001
+        assert tuple(both.where("item_code = 5000").first())[5:] == ("a\nb", '5" w')
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
