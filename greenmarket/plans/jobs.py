@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from greenmarket.operators import history, margins, ordering, pareto, quality, reports, summary
 from greenmarket.operators.dimensions import CALENDAR_END, CALENDAR_START, dim_date, dim_product
-from greenmarket.operators.facts import FACT_COLUMNS, fact_sales
+from greenmarket.operators.facts import CARRIED_COLUMNS, FACT_COLUMNS, complete_fact, fact_sales
 from greenmarket.plans.views import REPORTING_VIEWS
 from greenmarket.sources import landing, raw
 from greenmarket.sources.exports import write_in_order
@@ -54,7 +54,8 @@ def build_fact_sales(warehouse: Warehouse, sales: DataFrame, costs: DataFrame, p
     and row group cover a narrow slice of dates, so a date filter skips most
     of the table through min/max statistics.
     """
-    return warehouse.write(fact_sales(sales, costs, products), "analytics", "fact_sales", sort_by=FACT_ORDER)
+    return warehouse.write(fact_sales(sales, costs, products).select(*CARRIED_COLUMNS), "analytics", "fact_sales", sort_by=FACT_ORDER,
+                           finish=complete_fact)
 
 
 def build_star_schema(warehouse: Warehouse, sources: dict[str, DataFrame], start: str = CALENDAR_START,
@@ -159,7 +160,7 @@ def release_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fact_sales"
     have fewer rows than in the live table.  A rejected version stays on disk
     for inspection, and readers keep seeing the live one.
     """
-    version = warehouse.stage(fact, "analytics", name, sort_by=FACT_ORDER)
+    version = warehouse.stage(fact.select(*CARRIED_COLUMNS), "analytics", name, sort_by=FACT_ORDER, finish=complete_fact)
     short = 0
     if warehouse.exists("analytics", name):
         new = quality.rows_per_month(warehouse.spark.read.parquet(version.path))
