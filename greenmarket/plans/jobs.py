@@ -127,10 +127,10 @@ def refresh_fact_partitions(warehouse: Warehouse, batch: DataFrame, batch_id: st
     leaves the same rows.  Lines are dealt out by month, and large months are
     split, so a month gets few files.
     """
-    fact = fact_sales(batch, costs, products).withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+    lines = fact_sales(batch, costs, products).select(*CARRIED_COLUMNS, F.date_format("sale_date", "yyyy-MM").alias("sale_month"))
     table = warehouse.path("analytics", name)
     folder = f"{table}/load_batch={quote(batch_id, safe='')}"
-    fact.hint("rebalance", F.col("sale_month")).write.mode("overwrite").partitionBy("sale_month").parquet(folder)
+    complete_fact(lines.hint("rebalance", F.col("sale_month"))).write.mode("overwrite").partitionBy("sale_month").parquet(folder)
     warehouse.register("analytics", name, table, partitioned=True)
     return warehouse.table("analytics", name)
 
