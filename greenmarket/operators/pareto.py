@@ -166,11 +166,10 @@ def abc_fiscal_year_migration(fact: DataFrame, products: DataFrame, first_day: s
     first_fy = int(first_day[:4]) if int(first_day[5:7]) >= fiscal_start_month else int(first_day[:4]) - 1
     last_fy = int(last_day[:4]) if int(last_day[5:7]) >= fiscal_start_month else int(last_day[:4]) - 1
     # Each (year, code) row speaks for the transitions into and out of that year.
-    as_from = classes.select(label(start_year).alias("fiscal_year_from"), "item_code",
-                             F.col("cls").alias("class_from"), F.lit(None).cast("string").alias("class_to"))
-    as_to = classes.select(label(start_year - 1).alias("fiscal_year_from"), "item_code",
-                           F.lit(None).cast("string").alias("class_from"), F.col("cls").alias("class_to"))
-    both = as_from.unionByName(as_to)
+    none = F.lit(None).cast("string")
+    out_of = F.struct(label(start_year).alias("fiscal_year_from"), F.col("cls").alias("class_from"), none.alias("class_to"))
+    into = F.struct(label(start_year - 1).alias("fiscal_year_from"), none.alias("class_from"), F.col("cls").alias("class_to"))
+    both = classes.select("item_code", F.inline(F.array(out_of, into)))
     years = F.split("fiscal_year_from", "-").getItem(0).cast("int")
     pairs = (both.where((years >= F.lit(first_fy)) & (years < F.lit(last_fy)))
              .groupBy("fiscal_year_from", "item_code")

@@ -34,3 +34,5 @@ def test_sorted_fact_moves_no_column_that_follows_from_others(spark, scratch, in
     stored = wh.table("analytics", "fact_sales")
     assert stored.columns == list(FACT_COLUMNS)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, inputs.fact.collect()))
+def test_class_migration_reads_the_classes_once(inputs):
+    assert "Union" not in plan(pareto.abc_fiscal_year_migration(inputs.fact, inputs.dim_product))
