@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from greenmarket.functions.calendar import fiscal_year
 from greenmarket.functions.numeric import AMOUNT, exact, rounded, share_pct
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import gross, kg, line_sums, sales_sums, through_products
+from greenmarket.operators.reports import gross, kg, line_sums, sales_sums, sums_per_product, through_products
 from greenmarket.operators.windows import ordered_running_total
 
 # Class boundaries on the running revenue share, and velocity boundaries in
@@ -42,14 +42,11 @@ def product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     One row per distinct (item_code, item_name, category_name, category_slug,
     loss_rate_pct); a code listed under two names gives two rows.  Sales are
-    reduced per (item, day) before the dimension is attached, which keeps
-    the distinct day count exact.
+    reduced per (item, day) and then per item before the dimension is
+    attached, which keeps the day count exact.
     """
-    day_items = sales_sums(fact, "item_code", "sale_date")
-    joined = through_products(day_items, products, *_PRODUCT_KEYS[1:])
-    g = joined.groupBy(*_PRODUCT_KEYS).agg(
-        F.sum("n").alias("n"), F.sum("s_gross").alias("s_gross"), F.sum("s_qty").alias("s_qty"),
-        F.count_distinct("sale_date").alias("active_days"))
+    day_items = sales_sums(fact, "item_code", "sale_date").select("item_code", "sale_date", "n", "s_gross", "s_qty")
+    g = sums_per_product(day_items, products, *_PRODUCT_KEYS[1:])
     return g.select(*_PRODUCT_KEYS,
                     rounded(gross(), 2).alias("total_revenue"),
                     rounded(kg(), 2).alias("total_volume_kg"),

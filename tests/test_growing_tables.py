@@ -36,3 +36,10 @@ def test_sorted_fact_moves_no_column_that_follows_from_others(spark, scratch, in
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, inputs.fact.collect()))
 def test_class_migration_reads_the_classes_once(inputs):
     assert "Union" not in plan(pareto.abc_fiscal_year_migration(inputs.fact, inputs.dim_product))
+
+
+def test_product_revenue_counts_days_before_it_attaches_names(inputs):
+    revenue = pareto.product_revenue(inputs.fact, inputs.dim_product)
+    assert "distinct" not in plan(revenue)
+    kale = revenue.where("item_code = 101").first()
+    assert (kale.transactions, kale.active_days, kale.total_revenue) == (8, 2, 280.0)
