@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from greenmarket.functions.numeric import mean_half_even, ratio, rounded, unit_sum
 from greenmarket.operators.facts import sales_only
-from greenmarket.operators.reports import gross, kg, line_sums, price, through_products
+from greenmarket.operators.reports import gross, kg, line_sums, price, sums_per_product
 from greenmarket.sources.warehouse import stored_once
 
 FEATURES = ("avg_price", "total_volume", "total_revenue", "active_days")
@@ -44,10 +44,7 @@ CLUSTER_LABELS = {
 def product_features(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Average price (3 places), volume and revenue (2 places) and active days per product."""
     day_items = sales_only(fact).groupBy("item_code", "sale_date").agg(*line_sums())
-    joined = through_products(day_items, products, "item_name", "category_name")
-    g = joined.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("s_price").alias("s_price"),
-                                  F.sum("s_qty").alias("s_qty"), F.sum("s_gross").alias("s_gross"),
-                                  F.count_distinct("sale_date").alias("active_days"))
+    g = sums_per_product(day_items, products, "item_name", "category_name")
     return g.select(*KEYS, ratio(price(), "n", 3).alias("avg_price"),
                     rounded(kg(), 2).alias("total_volume"), rounded(gross(), 2).alias("total_revenue"),
                     "active_days")

@@ -43,3 +43,10 @@ def test_product_revenue_counts_days_before_it_attaches_names(inputs):
     assert "distinct" not in plan(revenue)
     kale = revenue.where("item_code = 101").first()
     assert (kale.transactions, kale.active_days, kale.total_revenue) == (8, 2, 280.0)
+
+
+def test_product_features_count_days_before_they_attach_names(inputs):
+    features = segmentation.product_features(inputs.fact, inputs.dim_product)
+    assert "distinct" not in plan(features)
+    kale = features.where("item_code = 101").first()
+    assert (kale.avg_price, kale.active_days, kale.total_volume) == (7.0, 2, 40.0)
