@@ -63,22 +63,18 @@ def raw_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column.
 
-    One aggregation per table; NaN is a value, not NULL, and counts once.
+    Each column is reduced to its values and their counts on its own, so a
+    task holds values of one column and never whole rows.  NaN is a value, not
+    NULL, and counts once.
     """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for c in cols:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"distinct__{c}"))
-        wide = df.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"nulls__{c}").alias("nulls"),
-                     F.col(f"distinct__{c}").alias("distinct_values"))
-            for c in cols]))
-        parts.append(wide.select(F.lit(name).alias("table_name"), "rows", stacked.alias("p"))
-                     .select("table_name", "p.column_name", "rows", "p.nulls", "p.distinct_values"))
+        for c in df.columns:
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+            parts.append(values.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+                                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("copies"))), F.lit(0)).alias("nulls"),
+                                    F.count("value").alias("distinct_values"))
+                         .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "rows", "nulls", "distinct_values"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -50,3 +50,13 @@ def test_product_features_count_days_before_they_attach_names(inputs):
     assert "distinct" not in plan(features)
     kale = features.where("item_code = 101").first()
     assert (kale.avg_price, kale.active_days, kale.total_volume) == (7.0, 2, 40.0)
+
+
+def test_null_profile_takes_one_column_at_a_time(spark):
+    # Made-up rows with a NULL, a repeated value and a NaN.
+    table = frames(spark, loss=[(1, "a", float("nan")), (1, None, float("nan")), (2, "a", 1.0)])["raw_loss_rates"]
+    profile = quality.raw_null_profile({"t": table})
+    assert "Expand" not in plan(profile)
+    assert sorted(map(tuple, profile.collect())) == [("t", "item_code", 3, 0, 2), ("t", "item_name", 3, 1, 1), ("t", "loss_rate_pct", 3, 0, 2)]
+    empty = quality.raw_null_profile({"t": table.limit(0)}).collect()
+    assert {tuple(r)[2:] for r in empty} == {(0, 0, 0)} and len(empty) == 3
