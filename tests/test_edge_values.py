@@ -49,5 +49,7 @@ def test_means_are_rounded_once_with_halves_to_even(spark):
 
 
 def test_clusters_that_did_not_converge_are_an_error(spark):
-    with pytest.raises(RuntimeError, match="converge"):
-        product_clusters(planted(spark), starts=1, max_iter=1)
+    # A fit that is cut short goes on, so any difference from a full fit is an error.
+    short, full = (product_clusters(planted(spark), starts=1, max_iter=n) for n in (1, 300))
+    assert short.wcss == pytest.approx(full.wcss, rel=1e-9)
+    assert sorted(map(tuple, short.products.collect())) == sorted(map(tuple, full.products.collect()))
