@@ -81,10 +81,14 @@ _IN_BAND = "PARTITION BY band ORDER BY cents DESC, item_code, item_name, loss_ra
 
 ABC_CLASSIFICATION = f"""
 WITH item_days AS (SELECT item_code, sale_date, {_SUMS} FROM {FACT} WHERE txn_type = 'sale' GROUP BY item_code, sale_date),
+items AS (SELECT item_code, {_RESUMS}, count(sale_date) AS active_days FROM item_days GROUP BY item_code),
+listed AS (
+  SELECT item_code, item_name, category_name, category_slug, loss_rate_pct, count(*) AS listings
+  FROM {PRODUCTS} GROUP BY item_code, item_name, category_name, category_slug, loss_rate_pct),
 products AS (
-  SELECT item_code, item_name, category_name, category_slug, loss_rate_pct, {_RESUMS}, count(DISTINCT sale_date) AS active_days
-  FROM item_days JOIN {PRODUCTS} USING (item_code)
-  GROUP BY item_code, item_name, category_name, category_slug, loss_rate_pct),
+  SELECT item_code, item_name, category_name, category_slug, loss_rate_pct, n * listings AS n, gross * listings AS gross,
+         kg * listings AS kg, active_days
+  FROM items JOIN listed USING (item_code)),
 priced AS (SELECT *, {_rounded('gross', 4)} AS total_revenue, {_rounded('kg', 6)} AS total_volume_kg FROM products),
 banded AS (
   SELECT *, CAST(round(total_revenue * 100) AS BIGINT) AS cents, CAST(floor(log1p(total_revenue) * 200) AS INT) AS band FROM priced),

@@ -29,6 +29,17 @@ def test_product_revenue_counts_days_before_it_attaches_names(inputs):
     assert (kale.transactions, kale.active_days, kale.total_revenue) == (8, 2, 280.0)
 
 
+def test_stored_class_view_counts_days_before_it_attaches_names(spark, scratch, inputs):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    products = jobs.build_dim_product(wh, inputs.products, inputs.loss_rates)
+    fact = jobs.build_fact_sales(wh, inputs.sales, inputs.costs, products)
+    jobs.publish_reporting_views(wh)
+    view = spark.table("reporting.vw_abc_classification")
+    assert "distinct" not in plan(view)
+    report = pareto.abc_classification(pareto.product_revenue(fact, products))
+    assert sorted(map(repr, view.select(*report.columns).collect())) == sorted(map(repr, report.collect()))
+
+
 def test_product_features_count_days_before_they_attach_names(inputs):
     features = segmentation.product_features(inputs.fact, inputs.dim_product)
     assert "distinct" not in plan(features)
