@@ -166,3 +166,14 @@ def test_empty_tables(spark, tmp_path):
     assert repeats.removed(none).count() == simhash.near_duplicates(none).count() == packing.pack(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert search.top_k(vectors, vectors).count() == 0
+
+
+def test_a_word_is_merged_once_whatever_signs_follow():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, merged = tokens.Encoder(definition), []
+    plain = encoder.later._merged
+    encoder.later._merged = lambda word: merged.append(word) or plain(word)
+    text = "an élan élan, élan. élan?! élan"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert len(merged) == 1
