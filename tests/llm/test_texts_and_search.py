@@ -13,6 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from greenmarket.llm import decontamination, packing, repeats, search, simhash, token_files, tokens
+from greenmarket.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, Text2 string, `text2` string"
 
@@ -177,3 +178,13 @@ def test_a_word_is_merged_once_whatever_signs_follow():
     text = "an élan élan, élan. élan?! élan"
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
     assert len(merged) == 1
+
+
+def test_each_step_towards_components_has_a_small_plan(spark, monkeypatch):
+    edges, plans = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(20, 21), (None, 3)], "a long, b long"), []
+    kind = type(edges)
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    found = {tuple(r) for r in connected_components(edges).collect()}
+    assert found == {(i, 0) for i in range(10)} | {(20, 20), (21, 20)}
+    assert max(p.count("LogicalRDD") for p in plans) <= 8
