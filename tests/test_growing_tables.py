@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from greenmarket.operators import pareto, quality, segmentation
 from greenmarket.operators.facts import FACT_COLUMNS
@@ -74,3 +75,25 @@ def test_sorted_fact_moves_no_column_that_follows_from_others(spark, scratch, in
     stored = wh.table("analytics", "fact_sales")
     assert stored.columns == list(FACT_COLUMNS)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, inputs.fact.collect()))
+
+
+# Made-up lines of one item over many days, and of an unknown one.
+HOT_SALES = [(f"2021-{m:02}-{d:02}", "09:00:00", 101 if d < 20 else 999, 1.0, 5.0, "sale", "No") for m in range(1, 7) for d in range(1, 21)]
+
+
+@pytest.fixture()
+def plain_joins(spark):
+    """Tables too big to broadcast, and no help from adaptive execution."""
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_reports_by_product_never_gather_the_lines_of_an_item(spark, scratch, plain_joins):
+    inputs = RetailInputs(spark, write_folder(spark, scratch, sales=HOT_SALES))
+    assert inputs.fact.where("item_code = 101").select(F.spark_partition_id()).distinct().count() > 1
+    assert segmentation.product_features(inputs.fact, inputs.dim_product).where("item_code = 101").first().active_days == 114
