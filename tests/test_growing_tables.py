@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from greenmarket.operators import pareto, quality, segmentation
-from greenmarket.operators.facts import FACT_COLUMNS
+from greenmarket.operators.facts import FACT_COLUMNS, join_retention, parse_lines, valid_lines
 from greenmarket.plans import jobs
 from greenmarket.plans.inputs import RetailInputs
+from greenmarket.sources.raw import load_sales
 from greenmarket.sources.warehouse import Warehouse
+from greenmarket.streaming.jobs import run_to_end, sales_stream
 from tests.retail_rows import PRODUCTS, frames, write_folder
 
 
@@ -93,6 +97,20 @@ def plain_joins(spark):
         spark.conf.set(k, v)
 
 
+def test_stream_deals_the_lines_of_an_item_to_several_tasks(spark, scratch, plain_joins):
+    inputs = RetailInputs(spark, write_folder(spark, scratch, sales=HOT_SALES, products=[*PRODUCTS, PRODUCTS[0]]))
+
+    def joined(raw_lines):
+        return join_retention(parse_lines(valid_lines(load_sales(raw_lines))), inputs.dim_product)
+
+    stream = joined(sales_stream(spark, f"{scratch}/raw_sales.parquet")).withColumn("task", F.spark_partition_id())
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True)
+    run_to_end(writer.start(f"{scratch}/out"))
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.where("item_code = 101").select("task").distinct().count() > 1
+    assert Counter(out.drop("task").collect()) == Counter(joined(inputs.raw("raw_sales")).collect())
+
+
 def test_reports_by_product_never_gather_the_lines_of_an_item(spark, scratch, plain_joins):
     inputs = RetailInputs(spark, write_folder(spark, scratch, sales=HOT_SALES))
     assert inputs.fact.where("item_code = 101").select(F.spark_partition_id()).distinct().count() > 1
