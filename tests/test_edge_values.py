@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from greenmarket.functions.numeric import mean_half_even
+from greenmarket.functions.numeric import half_away, in_units, mean_half_even
+from greenmarket.operators.facts import gross_revenue, line_margin, loss_adjustment
 from greenmarket.operators.insights import item_price_elasticity
 from greenmarket.operators.reports import sales_kpis
 from greenmarket.operators.segmentation import product_clusters
@@ -53,3 +55,26 @@ def test_clusters_that_did_not_converge_are_an_error(spark):
     short, full = (product_clusters(planted(spark), starts=1, max_iter=n) for n in (1, 300))
     assert short.wcss == pytest.approx(full.wcss, rel=1e-9)
     assert sorted(map(tuple, short.products.collect())) == sorted(map(tuple, full.products.collect()))
+
+
+def test_amounts_in_thousandths_are_those_of_exact_decimals(spark):
+    # Made-up lines: amounts that end in a half, many decimals, and values too large for thousandths.
+    rows = [(q, p, c, k) for q in (0.001, 0.05, 0.396, 1.235, 999.999, 1000.5, 0.1234567) for p in (0.05, 7.6, 12.345, 999.99, 1234.5)
+            for c, k in ((4.0, 0.5), (0.8, 0.9071), (1000.0, 1.0), (16.0, 0.875), (3.333, 0.999999))]
+    q, p, c, k = map(F.col, "qpck")
+    got = spark.createDataFrame(rows, "q double, p double, c double, k double").select(
+        "*", gross_revenue(q, p).alias("gross"), *[x.alias(n) for n, x in (line_margin(p, c) | loss_adjustment(q, k, p)).items()]).collect()
+
+    def away(x: Decimal, places: int) -> float:
+        return float(x.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP))
+
+    for r in got:
+        q, p, c, k = (Decimal(repr(x)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for x in r[:4])
+        assert tuple(r[4:]) == (away(q * p, 4), away(p - c, 4), away((p - c) / c * 100, 2), away(q * k, 4), away(q * k * p, 4))
+
+
+def test_only_values_that_fit_are_taken_in_thousandths(spark):
+    df = spark.createDataFrame([(0.396,), (0.3965,), (1000.0,), (float("inf"),), (float("nan"),), (None,)], "x double")
+    assert [r[0] for r in df.select(in_units(F.col("x"), 3)).collect()] == [396.0, None, None, None, None, None]
+    halves = spark.createDataFrame([(0.5,), (1.5,), (-2.5,), (4999998.5,), (2.49999999,)], "x double")
+    assert [r[0] for r in halves.select(half_away(F.col("x"))).collect()] == [1.0, 2.0, -3.0, 4999999.0, 2.0]
